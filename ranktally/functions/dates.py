@@ -11,28 +11,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TIME = r"(?: (\d{2}):(\d{2}):(\d{2}))?"
-# (name, regex, group index of year, month, day) in order of preference.
-ISO = ("iso", r"^(\d{4})-(\d{2})-(\d{2})" + _TIME + "$", 1, 2, 3)
-DAY_FIRST = ("day_first", r"^(\d{2})/(\d{2})/(\d{4})" + _TIME + "$", 3, 2, 1)
-MONTH_FIRST = ("month_first", r"^(\d{2})/(\d{2})/(\d{4})" + _TIME + "$", 3, 1, 2)
+_TIME = r"(?: \d{2}:\d{2}:\d{2})?"
+# Accepted shapes, in order of preference: (name, pattern, 1-based offsets of year, month, day).
+# With a time, hours, minutes and seconds always sit at offsets 12, 15 and 18.
+ISO = ("iso", r"^\d{4}-\d{2}-\d{2}" + _TIME + "$", (1, 4), (6, 2), (9, 2))
+DAY_FIRST = ("day_first", r"^\d{2}/\d{2}/\d{4}" + _TIME + "$", (7, 4), (4, 2), (1, 2))
+MONTH_FIRST = ("month_first", r"^\d{2}/\d{2}/\d{4}" + _TIME + "$", (7, 4), (1, 2), (4, 2))
 
 
 def _read(text: Column, shape) -> Column:
+    """The shape's reading of ``text``, or null when it does not fit or is no valid date."""
     _, pattern, y, m, d = shape
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, pattern, i)
+    def part(pos_len) -> Column:
+        return F.substring(text, pos_len[0], pos_len[1]).cast("int")
 
-    def num(i: int) -> Column:
-        return F.when(part(i) != "", part(i).cast("int")).otherwise(F.lit(0))
-
-    matched = text.rlike(pattern)
-    return F.when(
-        matched,
-        F.try_make_timestamp_ntz(part(y).cast("int"), part(m).cast("int"), part(d).cast("int"),
-                                 num(4), num(5), num(6).cast("decimal(16,6)")),
-    )
+    timed = F.length(text) == 19
+    hour = F.when(timed, part((12, 2))).otherwise(F.lit(0))
+    minute = F.when(timed, part((15, 2))).otherwise(F.lit(0))
+    second = F.when(timed, part((18, 2))).otherwise(F.lit(0)).cast("decimal(16,6)")
+    return F.when(text.rlike(pattern),
+                  F.try_make_timestamp_ntz(part(y), part(m), part(d), hour, minute, second))
 
 
 def parse_form_timestamp(text: Column | str, day_first: bool = True, strict: bool = True) -> Column:

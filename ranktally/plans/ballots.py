@@ -35,17 +35,19 @@ def pick_list(picks: Sequence[str] = PICK_COLUMNS):
 
 
 def ballot_votes(current: DataFrame, rule: ScoreRule = ScoreRule(),
-                 picks: Sequence[str] = PICK_COLUMNS) -> DataFrame:
+                 picks: Sequence[str] = PICK_COLUMNS, carry: Sequence[str] = ()) -> DataFrame:
     """One scored vote per pick of each ballot that names a voter.
 
     Columns: response_id, username, entry, position, score, top_size, the
     exact score ``_units`` used for totals, and the ballot's ``_ingested``
-    time and ``_submitted`` text for arrival and calendar analyses.  Runs as a single generate step in
+    time and ``_submitted`` text for arrival and calendar analyses.  ``carry``
+    names further ballot-level columns to copy onto each vote, so per-ballot
+    work (such as parsing a date) is done once per ballot, not per pick.  Runs as a single generate step in
     the scan stage, with no shuffle.
     """
     listed = current.where(F.col("username").isNotNull()) \
-        .select("response_id", "username", "ingested_at", "submitted_at", pick_list(picks).alias("_picks"))
-    exploded = listed.select("response_id", "username", "ingested_at", "submitted_at",
+        .select("response_id", "username", "ingested_at", "submitted_at", *carry, pick_list(picks).alias("_picks"))
+    exploded = listed.select("response_id", "username", "ingested_at", "submitted_at", *carry,
                              F.size("_picks").cast("long").alias("top_size"),
                              F.posexplode("_picks").alias("_p", "_pick"))
     position = (F.col("_p") + 1).cast("long")
@@ -59,6 +61,7 @@ def ballot_votes(current: DataFrame, rule: ScoreRule = ScoreRule(),
         rule.score_units(position, size).alias("_units"),
         F.col("ingested_at").alias("_ingested"),
         F.col("submitted_at").alias("_submitted"),
+        *carry,
     )
 
 

@@ -152,7 +152,7 @@ def leaderboard_history(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative leaderboard at the end of every poll day."""
     from .plans.history import leaderboard_history as history
     p = Poll.read(spark, folder)
-    return history(p.votes, p.albums, p.rule)
+    return history(p.current, p.albums, p.rule)
 
 
 # --- voters -------------------------------------------------------------------
@@ -220,9 +220,9 @@ def daily_ballots_filled(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ballot_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Current ballots that can yield votes (the rest go to quarantine, see jobs)."""
-    clean, _ = B.ingest_split(Poll.read(spark, folder).current)
-    return clean
+    """Land current ballots: usable ones are returned and saved, the rest quarantined with a reason."""
+    from .plans.jobs import ingest
+    return ingest(Poll.read(spark, folder), output_store(spark, folder))
 
 
 # --- approximate summaries ----------------------------------------------------
@@ -250,3 +250,45 @@ def approx_heavy_albums(spark: SparkSession, folder: str) -> DataFrame:
     from .operators.sketches import heavy_hitters
     full = Poll.read(spark, folder).entries_full
     return heavy_hitters(full.where(full["album"].isNotNull()), "album", support=0.01, error=0.0025)
+
+
+# --- jobs writing named outputs -------------------------------------------------
+
+def output_store(spark: SparkSession, folder: str):
+    """Where the jobs keep their outputs for the tables in ``folder``: under the shared folder."""
+    import hashlib
+
+    from .session import shared_dir
+    from .sources.outputs import OutputStore
+    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    return OutputStore(spark, f"{shared_dir(spark)}/poll-outputs/{key}")
+
+
+def process_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """First job: votes, the spelling worklist and the taxonomy copy, saved by name."""
+    from .plans.jobs import process_entries as job
+    return job(Poll.read(spark, folder), output_store(spark, folder))
+
+
+def process_albums(spark: SparkSession, folder: str) -> DataFrame:
+    """Second job: the deduplicated catalogue, saved by name."""
+    from .plans.jobs import process_albums as job
+    return job(Poll.read(spark, folder), output_store(spark, folder))
+
+
+def album_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Third job: entries_full, the three summaries and the leaderboard, saved by name."""
+    from .plans.jobs import album_stats as job
+    return job(Poll.read(spark, folder), output_store(spark, folder))
+
+
+def user_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Fourth job: enriched votes and voter profiles and rankings, saved by name."""
+    from .plans.jobs import user_stats as job
+    return job(Poll.read(spark, folder), output_store(spark, folder))
+
+
+def poll_full_run(spark: SparkSession, folder: str) -> DataFrame:
+    """All four jobs in order, resumable; returns the leaderboard."""
+    from .plans.jobs import full_run
+    return full_run(Poll.read(spark, folder), output_store(spark, folder))
