@@ -292,3 +292,13 @@ def poll_full_run(spark: SparkSession, folder: str) -> DataFrame:
     """All four jobs in order, resumable; returns the leaderboard."""
     from .plans.jobs import full_run
     return full_run(Poll.read(spark, folder), output_store(spark, folder))
+
+
+def report_export(spark: SparkSession, folder: str) -> DataFrame:
+    """One workbook per genre family: its leaderboard rows, genre shares and voter profiles."""
+    from .plans.reports import export_reports
+    p = Poll.read(spark, folder)
+    tables = {"albums": p.album_stats_final, "genres": L.genre_share_of_family(p.album_stats),
+              "voters": p.user_stats_by_family}
+    target = f"{output_store(spark, folder).root}/reports"
+    return export_reports(tables, "family", target, prefix="family")
