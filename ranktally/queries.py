@@ -302,3 +302,13 @@ def report_export(spark: SparkSession, folder: str) -> DataFrame:
               "voters": p.user_stats_by_family}
     target = f"{output_store(spark, folder).root}/reports"
     return export_reports(tables, "family", target, prefix="family")
+
+
+def declarative_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The leaderboard computed by a configured chain of generic steps."""
+    from .plans.poll_steps import leaderboard_config
+    from .plans.steps import run_steps
+    from .sources.schemas import POLL_SCHEMAS
+    from .sources.tables import read_table
+    tables = {name: read_table(spark, folder, name, schema) for name, schema in POLL_SCHEMAS.items()}
+    return run_steps(spark, leaderboard_config(tables))["leaderboard"]
