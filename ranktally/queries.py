@@ -312,3 +312,35 @@ def declarative_run(spark: SparkSession, folder: str) -> DataFrame:
     from .sources.tables import read_table
     tables = {name: read_table(spark, folder, name, schema) for name, schema in POLL_SCHEMAS.items()}
     return run_steps(spark, leaderboard_config(tables))["leaderboard"]
+
+
+# --- user functions and learned suggestions ---------------------------------------
+
+def apply_user_function(spark: SparkSession, folder: str) -> DataFrame:
+    """A registered row function over every current ballot: filled, blank and repeated picks, longest pick."""
+    from .plans.user_functions import ballot_shapes
+    return ballot_shapes(Poll.read(spark, folder).current)
+
+
+def spelling_match_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """A suggested catalogue album for each voted spelling the catalogue lacks."""
+    from .plans.learning import suggest_albums
+    p = Poll.read(spark, folder)
+    missing = p.votes.select("entry").join(p.catalogue.select("entry"), "entry", "left_anti")
+    return suggest_albums(missing, p.catalogue)
+
+
+def genre_from_voters(spark: SparkSession, folder: str) -> DataFrame:
+    """A predicted genre family for each uncatalogued spelling, from who voted for it."""
+    from .plans.learning import predict_families
+    p = Poll.read(spark, folder)
+    return predict_families(p.votes, p.albums, p.user_stats_by_family)
+
+
+def voter_taste_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Voters grouped by k-means over their family weight profiles."""
+    from .plans.learning import taste_clusters
+    p = Poll.read(spark, folder)
+    # The taxonomy is small and fixed; its family names become the feature columns.
+    families = [r.family for r in p.taxonomy.select("family").distinct().orderBy("family").collect()]
+    return taste_clusters(p.user_stats_by_family, families)
