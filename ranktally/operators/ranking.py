@@ -109,20 +109,58 @@ def _rank_expr(method: str) -> Column:
 
 
 def add_ranks(df: DataFrame, specs: Sequence[RankSpec], buckets: int | None = None) -> DataFrame:
-    """Append several rank columns, each computed from ``df`` itself.
-
-    Every rank table is derived from the same input and joined back on its
-    ``(group, value)``, so the plan grows linearly with the number of ranks.
+    """Append several rank columns, all computed from ``df`` itself.
+
+    Specs ranking the same value in the same direction share one rank
+    pipeline: specs with equal groups share one rank table, and different
+    group sets are stacked into one table under an encoded group key, so four
+    ranks cost one bucketing pass, one window and one offsets table.  Each
+    rank table is joined back on ``(group, value)``; the plan grows linearly
+    with the number of ranks.
     """
-    out = df
-    for i, spec in enumerate(specs):
+    from ..functions.hashing import encode
+
+    for spec in specs:
         if spec.method not in METHODS or spec.method == "first":
             raise ValueError(f"rank method {spec.method!r} needs add_rank")
-        on = [*spec.group_by, spec.value]
-        ranks = value_ranks(df, spec.value, spec.group_by, spec.ascending, buckets).select(
-            *[F.col(c).alias(f"_rk{i}_{j}") for j, c in enumerate(on)], _rank_expr(spec.method).alias(spec.name))
-        cond = [out[c].eqNullSafe(F.col(f"_rk{i}_{j}")) for j, c in enumerate(on)]
-        out = out.join(ranks, cond, "left").drop(*[f"_rk{i}_{j}" for j in range(len(on))])
+    families: dict[tuple, list[RankSpec]] = {}
+    for spec in specs:
+        families.setdefault((spec.value, spec.ascending), []).append(spec)
+    out = df
+    n = 0
+    for (value, ascending), members in families.items():
+        keysets = list(dict.fromkeys(tuple(m.group_by) for m in members))
+        if len(keysets) == 1:
+            keys = list(keysets[0])
+            ranks = value_ranks(df, value, keys, ascending, buckets)
+            tables = [(keys, ranks, None)]
+        else:
+            def group_key(keys):
+                return encode(list(keys)) if keys else F.lit("")
+            stacked = None
+            for i, keys in enumerate(keysets):
+                valid = df
+                for k in keys:
+                    valid = valid.where(F.col(k).isNotNull())
+                part = valid.select(F.lit(i).alias("_scope"), group_key(keys).alias("_g"), value)
+                stacked = part if stacked is None else stacked.unionByName(part)
+            ranks = value_ranks(stacked, value, ["_scope", "_g"], ascending, buckets)
+            tables = [(list(keys), ranks.where(F.col("_scope") == i), group_key(keys)) for i, keys in enumerate(keysets)]
+        for keys, ranks, gkey in tables:
+            mine = [m for m in members if list(m.group_by) == keys]
+            rk, rv = f"_rk{n}", f"_rv{n}"
+            n += 1
+            cols = [_rank_expr(m.method).alias(m.name) for m in mine]
+            if gkey is None:
+                on = [*keys, value]
+                table = ranks.select(*[F.col(c).alias(f"{rk}_{j}") for j, c in enumerate(on)], *cols)
+                cond = [out[c].eqNullSafe(F.col(f"{rk}_{j}")) for j, c in enumerate(on)]
+                drop = [f"{rk}_{j}" for j in range(len(on))]
+            else:
+                table = ranks.select(F.col("_g").alias(rk), F.col(value).alias(rv), *cols)
+                cond = [gkey == F.col(rk), out[value].eqNullSafe(F.col(rv))]
+                drop = [rk, rv]
+            out = out.join(table, cond, "left").drop(*drop)
     return out
 
 

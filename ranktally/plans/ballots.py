@@ -11,6 +11,7 @@ from ..functions.dates import date_parts, parse_form_timestamp
 from ..functions.hashing import fingerprint
 from ..functions.scoring import ScoreRule, share
 from ..functions.text import entry_slug
+from ..session import shuffle_partitions
 from ..sources.schemas import PICK_COLUMNS
 
 VOTE_COLUMNS = ("response_id", "username", "entry", "position", "score", "top_size")
@@ -25,7 +26,11 @@ def current_ballots(ballots: DataFrame, key: str = "response_id", version: str =
     single task.
     """
     rest = [c for c in ballots.columns if c not in (key, version)]
-    latest = ballots.groupBy(key).agg(F.max(F.struct(version, *rest)).alias("_v"))
+    # An explicit width on the key: the aggregate reuses this partitioning (one
+    # shuffle), and the vote explosion that follows multiplies rows ~8x, so the
+    # partitions must not be coalesced by the size of the ballots alone.
+    width = shuffle_partitions(ballots.sparkSession)
+    latest = ballots.repartition(width, key).groupBy(key).agg(F.max(F.struct(version, *rest)).alias("_v"))
     return latest.select(*[F.col(key) if c == key else F.col(f"_v.{c}").alias(c) for c in ballots.columns])
 
 

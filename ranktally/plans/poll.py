@@ -42,7 +42,12 @@ class Poll:
 
     @cached_property
     def votes(self) -> DataFrame:
-        return B.ballot_votes(self.current, self.rule)
+        """Scored votes.  The current versions are picked from only the columns
+        votes use: the free-text comment (up to thousands of characters) never
+        enters the shuffle.  Rows sharing response_id and ingested_at are copies,
+        so the pruned pick is the same version."""
+        needed = ["response_id", "submitted_at", "ingested_at", "username", *B.PICK_COLUMNS]
+        return B.ballot_votes(B.current_ballots(self.ballots.select(*needed)), self.rule)
 
     @property
     def user_entries(self) -> DataFrame:
@@ -89,8 +94,12 @@ class Poll:
 
     @cached_property
     def album_stats(self) -> DataFrame:
-        """The leaderboard with the internal rarity key, unsorted."""
-        return L.album_stats_final(self.album_rows, self.family_stats)
+        """The leaderboard with the internal rarity key, unsorted.
+
+        Stored once: it is one row per album and feeds the enriched votes and
+        most analyses, which would otherwise each rerun its rank pipeline.
+        """
+        return materialize(L.album_stats_final(self.album_rows, self.family_stats))
 
     @property
     def album_stats_final(self) -> DataFrame:

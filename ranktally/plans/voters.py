@@ -31,7 +31,8 @@ def entries_final(votes: DataFrame, albums: DataFrame, stats: DataFrame,
                               "rarity", "_rarity_key")
     per_entry = albums.select("entry", "album").join(album_rows, "album", "left")
     # Stored once: the quantile, the voters' sums and the output all scan it.
-    matched = materialize(votes.join(per_entry, "entry"))
+    vote_cols = ["response_id", "username", "entry", "position", "score", "top_size"]
+    matched = materialize(votes.select(*vote_cols).join(per_entry, "entry"))
     threshold = exact_quantile(matched, "total_score", quantile).select("q").scalar()
     pop = pop_score(F.col("score"), F.col("total_score"), threshold)
     enriched = matched.withColumn("pop_score", pop) \
