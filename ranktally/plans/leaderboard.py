@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.scoring import ScoreRule, rarity, share
 from ..operators.ranking import RankSpec, add_rank, add_ranks
 from ..operators.shares import share_of_total
+from ..session import materialize
 
 ALBUM_KEY = ("album", "family", "genre", "origin")
 ENTRIES_FULL_COLUMNS = ("response_id", "username", "entry", "position", "score", "top_size",
@@ -97,7 +98,8 @@ def album_stats_long(stats: DataFrame) -> DataFrame:
 
 def rank_methods(stats: DataFrame) -> DataFrame:
     """Album ranks by total score under the min, max, average and first tie methods."""
-    base = stats.select(*ALBUM_KEY, "total_score")
+    # Stored once: the first-method numbering reads its input several times.
+    base = materialize(stats.select(*ALBUM_KEY, "total_score"))
     out = add_ranks(base, [RankSpec("total_score", "rank_min", method="min"),
                            RankSpec("total_score", "rank_max", method="max"),
                            RankSpec("total_score", "rank_average", method="average")])
