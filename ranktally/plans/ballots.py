@@ -195,3 +195,11 @@ def daily_ballots_filled(current: DataFrame) -> DataFrame:
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return filled.select("day", "ballots", F.sum("ballots").over(running).cast("long").alias("cumulative_ballots")) \
         .orderBy("day")
+
+
+def curation_progress(full: DataFrame) -> DataFrame:
+    """Per ingestion day of the ballots: votes, votes whose spelling is catalogued, and that share."""
+    per_day = full.groupBy(F.to_date("_ingested").alias("day")).agg(
+        F.count(F.lit(1)).alias("votes"), F.count("album").alias("catalogued"))
+    return per_day.select("day", F.col("votes").cast("long"), F.col("catalogued").cast("long"),
+                          share(F.col("catalogued"), F.col("votes")).alias("share")).orderBy("day")

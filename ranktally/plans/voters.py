@@ -97,3 +97,20 @@ def family_genre_fanout(profiles: DataFrame, taxonomy: DataFrame) -> DataFrame:
     joined = profiles.select("username", "family", "total_score") \
         .join(genres, F.col("family") == F.col("_family"), "left")
     return joined.select("username", "family", "total_score", "genre")
+
+
+def family_affinity(final: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Votes per (voter's strongest family, album family), and each cell's share of its row.
+
+    A voter's strongest family is the one with the largest weight (ties are
+    broken by a fixed rule on the family name).  Votes are counted per (voter, album family) before joining
+    the one-row-per-voter strongest family, so a shared placeholder name is a
+    handful of rows, not its whole vote history.
+    """
+    strongest = profiles.groupBy("username").agg(
+        F.max_by("family", F.struct("weight", F.lit(0) - F.ascii("family"), F.col("family"))).alias("voter_family"))
+    per_voter = final.where(F.col("family").isNotNull()).groupBy("username", F.col("family").alias("album_family")) \
+        .agg(F.count(F.lit(1)).alias("_n"))
+    cells = per_voter.join(strongest, "username").groupBy("voter_family", "album_family") \
+        .agg(F.sum("_n").cast("long").alias("votes"))
+    return share_within(cells, "votes", ["voter_family"], "share")

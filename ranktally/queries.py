@@ -344,3 +344,16 @@ def voter_taste_clusters(spark: SparkSession, folder: str) -> DataFrame:
     # The taxonomy is small and fixed; its family names become the feature columns.
     families = [r.family for r in p.taxonomy.select("family").distinct().orderBy("family").collect()]
     return taste_clusters(p.user_stats_by_family, families)
+
+
+# --- further analyses -----------------------------------------------------------
+
+def family_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """How voters of each strongest family spread their catalogued votes over families."""
+    p = Poll.read(spark, folder)
+    return V.family_affinity(p.entries_final_internal, p.user_stats_by_family)
+
+
+def curation_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of votes whose spelling is catalogued, per ingestion day."""
+    return B.curation_progress(Poll.read(spark, folder).entries_full)
