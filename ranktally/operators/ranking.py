@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import shuffle_partitions
+from ..session import materialize, shuffle_partitions
 
 METHODS = ("dense", "min", "max", "average", "first")
 _LOW_BITS = (1 << 33) - 1
@@ -144,7 +144,9 @@ def add_ranks(df: DataFrame, specs: Sequence[RankSpec], buckets: int | None = No
                     valid = valid.where(F.col(k).isNotNull())
                 part = valid.select(F.lit(i).alias("_scope"), group_key(keys).alias("_g"), value)
                 stacked = part if stacked is None else stacked.unionByName(part)
-            ranks = value_ranks(stacked, value, ["_scope", "_g"], ascending, buckets)
+            # Stored once: it is small (distinct values per group set) and each
+            # group set's join-back reads it.
+            ranks = materialize(value_ranks(stacked, value, ["_scope", "_g"], ascending, buckets))
             tables = [(list(keys), ranks.where(F.col("_scope") == i), group_key(keys)) for i, keys in enumerate(keysets)]
         for keys, ranks, gkey in tables:
             mine = [m for m in members if list(m.group_by) == keys]
