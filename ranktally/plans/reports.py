@@ -29,7 +29,10 @@ def _safe(name: str) -> str:
 
 def export_reports(tables: dict[str, DataFrame], key: str, target: str, prefix: str = "report",
                    max_rows: int = MAX_ROWS - 1) -> DataFrame:
-    """Write one workbook per value of ``key`` with one sheet per table; returns what was written."""
+    """Write one workbook per value of ``key`` with one sheet per table; returns what was written.
+
+    The files land in a new ``export-<id>`` folder under ``target``.
+    """
     stacked = None
     for name, df in tables.items():
         part = df.select(F.col(key).cast("string").alias("_key"), F.lit(name).alias("_table"),
@@ -42,7 +45,8 @@ def export_reports(tables: dict[str, DataFrame], key: str, target: str, prefix:
     parts = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(max_rows))).cast("int")
     tagged = stacked.join(sizes, "_key").withColumn("_part", F.pmod(F.xxhash64("_row"), parts).cast("int"))
     columns = {name: list(df.columns) for name, df in tables.items()}
-    target = target.rstrip("/")
+    # Each export goes to a folder of its own, so no earlier file is replaced.
+    target = f"{target.rstrip('/')}/export-{uuid.uuid4().hex[:12]}"
 
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
         import pyarrow.fs as pafs

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,32 +18,42 @@ class BatchLog:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _marker(self, batch_id: int) -> str:
-        return f"{self.root}/_commits/{batch_id:012d}"
+    def _commits(self) -> dict[int, str]:
+        """Committed batch ids and the attempt that completed each (marker ``<batch>-<attempt>``)."""
+        folder = self._Path(f"{self.root}/_commits")
+        if not self._fs.exists(folder):
+            return {}
+        out: dict[int, str] = {}
+        for status in self._fs.listStatus(folder):
+            batch, _, attempt = str(status.getPath().getName()).partition("-")
+            out.setdefault(int(batch), attempt)
+        return out
 
     def committed(self, batch_id: int) -> bool:
-        return bool(self._fs.exists(self._Path(self._marker(batch_id))))
+        return batch_id in self._commits()
 
     def batches(self) -> list[int]:
-        folder = self._Path(f"{self.root}/_commits")
-        if not self._fs.exists(folder):
-            return []
-        return sorted(int(s.getPath().getName()) for s in self._fs.listStatus(folder))
+        return sorted(self._commits())
 
     def write(self, batch_id: int, tables: dict[str, DataFrame]) -> bool:
-        """Write every table of one batch, then commit; a committed batch is left as it is."""
+        """Write every table of one batch, then commit; a committed batch is left as it is.
+
+        Each attempt writes to its own folder, and the commit marker names the
+        attempt that completed, so a replay after a crash never touches files
+        of the earlier attempt and readers never see a partial one.
+        """
         if self.committed(batch_id):
             return False
+        attempt = uuid.uuid4().hex[:12]
         for name, df in tables.items():
             df.withColumn("_batch", F.lit(batch_id).cast("long")) \
-                .write.mode("overwrite").parquet(f"{self.root}/{name}/b={batch_id:012d}")
-        stream = self._fs.create(self._Path(self._marker(batch_id)), True)
-        stream.close()
+                .write.mode("errorifexists").parquet(f"{self.root}/{name}/b={batch_id:012d}-{attempt}")
+        self._fs.create(self._Path(f"{self.root}/_commits/{batch_id:012d}-{attempt}"), False).close()
         return True
 
     def read(self, name: str, schema=None) -> DataFrame | None:
         """All committed batches of table ``name`` (None before the first commit)."""
-        paths = [f"{self.root}/{name}/b={b:012d}" for b in self.batches()]
+        paths = [f"{self.root}/{name}/b={b:012d}-{a}" for b, a in sorted(self._commits().items())]
         paths = [p for p in paths if self._fs.exists(self._Path(p))]
         if not paths:
             return None

@@ -27,7 +27,7 @@ def test_reports_split_and_read_back(spark, tmp_path):
     parts = {(r.report_key, r.part): r.rows for r in written.collect()}
     assert sum(parts.values()) == 25
     assert len([k for k in parts if k[0] == "big"]) == 3 and parts[("small", 0)] == 5
-    landed = read_workbooks(spark, f"{tmp_path}/*.xlsx")
+    landed = read_workbooks(spark, f"{tmp_path}/export-*/*.xlsx")
     schema = StructType([StructField("grp", StringType()), StructField("id", LongType()),
                          StructField("label", StringType())])
     names = [r.workbook for r in landed.select("workbook").distinct().collect()]
