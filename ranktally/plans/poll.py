@@ -10,7 +10,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions.scoring import ScoreRule
 from ..session import materialize
@@ -145,6 +144,3 @@ class Poll:
             "user_picks_ranking": self.user_picks_ranking,
         }
 
-
-def only(df: DataFrame, *columns: str) -> DataFrame:
-    return df.select(*[F.col(c) for c in columns])

@@ -357,3 +357,10 @@ def family_affinity(spark: SparkSession, folder: str) -> DataFrame:
 def curation_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Share of votes whose spelling is catalogued, per ingestion day."""
     return B.curation_progress(Poll.read(spark, folder).entries_full)
+
+
+def album_momentum(spark: SparkSession, folder: str) -> DataFrame:
+    """Late risers: each album's vote rate in the poll's last seven days against its earlier rate."""
+    from .plans.history import album_momentum as momentum
+    p = Poll.read(spark, folder)
+    return momentum(p.current, p.albums, p.rule)
