@@ -25,7 +25,8 @@ _OPS = {
 
 @dataclass(frozen=True)
 class Clause:
-    """``left op right``; ``right_is_column`` compares against another column."""
+    """``left op right``; ``right`` may be a value, a list, a column name
+    (with ``right_is_column``) or any Column expression, such as arithmetic."""
 
     left: str
     op: str
@@ -41,7 +42,10 @@ class Clause:
             return F.coalesce(~test, F.lit(True)) if op in ("not in", "!=", "<>") else F.coalesce(test, F.lit(False))
         if op not in _OPS:
             raise ValueError(f"unknown comparison {self.op!r}")
-        right = F.col(self.right) if self.right_is_column else F.lit(self.right)
+        if isinstance(self.right, Column):
+            right = self.right
+        else:
+            right = F.col(self.right) if self.right_is_column else F.lit(self.right)
         test = _OPS[op](left, right)
         if op in ("!=", "<>"):
             return F.coalesce(test, F.lit(True))

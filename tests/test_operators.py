@@ -128,6 +128,9 @@ def test_filter_not_equal_lets_nulls_pass(spark):
     names = spark.createDataFrame([("O'Neil",), ("ONeil",)], "n string")
     assert filter_clauses(names, [Clause("n", "==", "O'Neil")]).count() == 1
     assert filter_clauses(df, []).count() == 3
+    pairs = spark.createDataFrame([(1, 3), (4, 2), (None, 1)], "a long, b long")
+    assert [r.a for r in filter_clauses(pairs, [Clause("a", "<", F.col("b") - 1)]).collect()] == [1]
+    assert [r.a for r in filter_clauses(pairs, [Clause("a", ">", "b", right_is_column=True)]).collect()] == [4]
 
 
 def test_form_dates(spark):
