@@ -24,3 +24,9 @@ def test_votes_are_pre_aggregated_before_the_catalogue_join(spark, small):
     # the per-spelling aggregate sits below the join with the catalogue
     join_at = plan.find("Join Inner")
     assert join_at >= 0 and "Aggregate [entry" in plan[join_at:]
+
+
+def test_vote_scan_prunes_the_comment_column(spark, small):
+    plan = Poll.read(spark, small).user_entries._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line or "ReadSchema" in line]
+    assert scans and not any("comment" in line for line in scans)
