@@ -56,7 +56,10 @@ def export_reports(tables: dict[str, DataFrame], key: str, target: str, prefix:
             rows = [json.loads(r) for r in pdf.loc[pdf["_table"] == name, "_row"]]
             sheets[name] = pd.DataFrame(rows, columns=cols)
         data = encode_workbook(sheets)
-        fs, base = pafs.FileSystem.from_uri(target) if "://" in target else (pafs.LocalFileSystem(), target)
+        if "://" in target:
+            fs, base = pafs.FileSystem.from_uri(target)
+        else:
+            fs, base = pafs.LocalFileSystem(), target[len("file:"):] if target.startswith("file:") else target
         fs.create_dir(base, recursive=True)
         final = f"{base}/{prefix}-{_safe(str(report_key))}-part{part:03d}.xlsx"
         temp = f"{final}.{uuid.uuid4().hex}.tmp"
