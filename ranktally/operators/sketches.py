@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ship_package
+
 
 def approx_distinct(df: DataFrame, column: str, name: str, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null values (``rsd`` is its relative standard error)."""
@@ -61,6 +63,7 @@ def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, error: floa
         yield pd.concat([out, pd.DataFrame({"_value": [None], "_count": [0], "_rows": [rows]})],
                         ignore_index=True)
 
+    ship_package(df.sparkSession)
     dtype = df.schema[column].dataType.simpleString()
     summaries = df.select(column).mapInPandas(summarize, f"_value {dtype}, _count long, _rows long")
     total = summaries.agg(F.sum("_rows")).scalar()

@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ship_package
+
 REGISTRY: dict[str, Callable] = {}
 
 
@@ -49,6 +51,7 @@ def apply_row_function(df: DataFrame, name: str, schema: str) -> DataFrame:
         for batch in batches:
             yield fn(batch)
 
+    ship_package(df.sparkSession)
     return df.mapInPandas(run, schema)
 
 

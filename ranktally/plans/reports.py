@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import materialize, ship_package
 from ..sources.workbook import MAX_ROWS, encode_workbook
 
 REPORT_SCHEMA = "report_key string, part int, path string, rows long, bytes long"
@@ -69,5 +69,6 @@ def export_reports(tables: dict[str, DataFrame], key: str, target: str, prefix:
         return pd.DataFrame([{"report_key": report_key, "part": part, "path": final,
                               "rows": int(len(pdf)), "bytes": len(data)}])
 
+    ship_package(tagged.sparkSession)
     written = tagged.groupBy("_key", "_part").applyInPandas(write, REPORT_SCHEMA)
     return materialize(written)

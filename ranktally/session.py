@@ -78,3 +78,34 @@ def materialize(df):
     path = f"{shared_dir(spark)}/ranktally-{_RUN}/t{next(_COUNTER):05d}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per Spark context.
+
+    Steps that run pandas functions on executors refer to functions of this
+    package; when it is not installed on the workers, it is zipped and added
+    with ``addPyFile``, which Spark distributes to every executor.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package)
+    fd, path = tempfile.mkstemp(prefix="ranktally-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w") as z:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(path)
+    _SHIPPED.add(key)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..session import materialize
+from ..session import materialize, ship_package
 
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -161,6 +161,7 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     parse, and the parsed rows are landed once as Parquet so later tables
     read columns instead of re-parsing XML.  Nothing passes through the driver.
     """
+    ship_package(spark)
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     files = files.repartition(max(1, spark.sparkContext.defaultParallelism))
     parsed = files.mapInPandas(_parse_files,
