@@ -52,6 +52,14 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def resolved(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI: one without a scheme lies in the cluster's default file system."""
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs.Path(path)
+    uri = hadoop.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(hadoop).toString()
+    return "file://" + uri[len("file:"):] if uri.startswith("file:/") and not uri.startswith("file://") else uri
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, used to size range buckets."""
     try:
