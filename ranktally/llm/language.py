@@ -24,6 +24,7 @@ SAMPLE_TEXTS = 400
 DICTIONARY_BYTES = 100 << 10
 LEVEL = 5
 BLOCK_BYTES = 2000
+SHORT_BYTES = 100
 NARROW_MARGIN = 0.02
 UNKNOWN = "und"
 
@@ -74,6 +75,8 @@ def classify(text: bytes | None, compressors: dict[str, zstandard.ZstdCompressor
     letters = plain(text or b"")
     if not compressors or not any(map(str.isalpha, letters.decode())):
         return UNKNOWN, 0.0
+    if len(letters) < SHORT_BYTES:  # too short for any dictionary to save a byte
+        letters = b" ".join([letters] * -(-SHORT_BYTES // len(letters)))
     blocks = [letters[i:i + BLOCK_BYTES] for i in range(0, len(letters), BLOCK_BYTES)]  # so that the dictionary counts throughout
     sizes = {name: sum(len(c.compress(block)) for block in blocks) for name, c in compressors.items()}
     best = min(sizes, key=sizes.get)
