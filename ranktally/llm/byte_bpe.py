@@ -41,7 +41,7 @@ OPEN, IN_LETTERS, IN_DIGITS, IN_OTHERS, AFTER_SPACE, IN_SPACES, ENDING_1, ENDING
 SHORT = "stmd"
 LONG = ("re", "ve", "ll")
 
-CACHED_PIECES = 250_000
+CACHED_PIECES = 100_000
 LONG_PIECE = 64
 BLOCK = 256
 

@@ -162,7 +162,8 @@ def judge(measured: DataFrame, lang: str = "lang", into: str = "quality") -> Dat
     """
     n_words, repeated = F.col(f"{into}.n_words"), F.col(f"{into}.n_repeat_words")
     failed = (n_words < LEAST_WORDS) | (100 * repeated > MOST_REPEATED_PERCENT * n_words)
-    quarters = lambda c: F.percentile_approx(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(1000)).alias(c)
+    # Rounded, a measure has few different values, so exact quartiles need only their counts.
+    quarters = lambda c: F.percentile(F.round(c, 3), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(c)
     groups = F.array_compact(F.array(F.concat(F.lit("lang:"), F.col(lang)), F.concat(F.lit("script:"), F.col(f"{into}.script"))))
     bands = measured.where(~failed).select(F.explode(groups).alias("name"), f"{into}.chars_per_token", f"{into}.entropy") \
         .groupBy("name").agg(F.count(F.lit(1)).alias("n"), quarters("chars_per_token"), quarters("entropy")) \
