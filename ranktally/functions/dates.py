@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 _TIME = r"(?: \d{2}:\d{2}:\d{2})?"
 # Accepted shapes, in order of preference: (name, pattern, 1-based offsets of year, month, day).
 # With a time, hours, minutes and seconds always sit at offsets 12, 15 and 18.
-ISO = ("iso", r"^\d{4}-\d{2}-\d{2}" + _TIME + "$", (1, 4), (6, 2), (9, 2))
-DAY_FIRST = ("day_first", r"^\d{2}/\d{2}/\d{4}" + _TIME + "$", (7, 4), (4, 2), (1, 2))
-MONTH_FIRST = ("month_first", r"^\d{2}/\d{2}/\d{4}" + _TIME + "$", (7, 4), (1, 2), (4, 2))
+ISO = ("iso", r"^\d{4}-\d{2}-\d{2}" + _TIME + r"\z", (1, 4), (6, 2), (9, 2))
+DAY_FIRST = ("day_first", r"^\d{2}/\d{2}/\d{4}" + _TIME + r"\z", (7, 4), (4, 2), (1, 2))
+MONTH_FIRST = ("month_first", r"^\d{2}/\d{2}/\d{4}" + _TIME + r"\z", (7, 4), (1, 2), (4, 2))
 
 
 def _read(text: Column, shape) -> Column:

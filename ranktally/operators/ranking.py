@@ -204,6 +204,8 @@ def _add_rank_first(df: DataFrame, value: str, name: str, keys: list[str], ascen
     rest = df.where(~cond).withColumn(name, F.lit(None).cast("long"))
     ranged = valid.repartitionByRange(partitions, *order).sortWithinPartitions(*order) \
         .withColumn("_rid", F.monotonically_increasing_id())
+    # Stored, because a second run of the range partitioning may draw other bounds.
+    ranged = materialize(ranged)
     ranged = ranged.withColumn("_pid", F.shiftright("_rid", 33)) \
         .withColumn("_local", F.col("_rid").bitwiseAND(F.lit(_LOW_BITS)))
     segments = ranged.groupBy("_pid", *keys).agg(

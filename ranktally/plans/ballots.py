@@ -136,7 +136,7 @@ def quality_report(ballots: DataFrame, picks: Sequence[str] = PICK_COLUMNS) -> D
     late = F.coalesce(F.col("ingested_at") > submitted + F.expr("INTERVAL 24 HOURS"), F.lit(False))
 
     def flag(cond):
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+        return F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0)).cast("long")
 
     checks = current.agg(F.struct(
         flag(F.col("username").isNull()).alias("null_username"),

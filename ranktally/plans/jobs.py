@@ -44,7 +44,7 @@ def process_albums(poll: Poll, store: OutputStore) -> DataFrame:
 
 
 def _input(store: OutputStore, name: str, fallback: DataFrame) -> DataFrame:
-    return store.read(name) if store.has(name) else fallback
+    return store.read(name) if store.saved(name) else fallback
 
 
 def _scored(entries: DataFrame, rule: ScoreRule) -> DataFrame:
@@ -110,7 +110,7 @@ def full_run(poll: Poll, store: OutputStore, resume: bool = True, stop_after: st
         JOBS[stage](poll, store)
         store.mark_stage(run_id, stage)
         if stage == stop_after:
-            return store.read("album_stats_final") if store.has("album_stats_final") else poll.album_stats_final
+            return store.read("album_stats_final") if store.saved("album_stats_final") else poll.album_stats_final
     store.mark_stage(run_id, "complete")
     return store.read("album_stats_final").orderBy("rank", *L.ALBUM_KEY)
 
@@ -119,5 +119,5 @@ def ingest(poll: Poll, store: OutputStore) -> DataFrame:
     """Land current ballots: usable ones as ``ballots_clean``, the rest in ``ballots_quarantine`` with a reason."""
     clean, quarantine = B.ingest_split(poll.current)
     _save(store, {"ballots_clean": clean, "ballots_quarantine": quarantine})
-    return store.read("ballots_clean") if store.has("ballots_clean") else clean
+    return store.read("ballots_clean") if store.saved("ballots_clean") else clean
 

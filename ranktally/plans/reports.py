@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize, ship_package
+from ..session import materialize, resolved, ship_package
 from ..sources.workbook import MAX_ROWS, encode_workbook
 
 REPORT_SCHEMA = "report_key string, part int, path string, rows long, bytes long"
@@ -46,7 +46,7 @@ def export_reports(tables: dict[str, DataFrame], key: str, target: str, prefix:
     tagged = stacked.join(sizes, "_key").withColumn("_part", F.pmod(F.xxhash64("_row"), parts).cast("int"))
     columns = {name: list(df.columns) for name, df in tables.items()}
     # Each export goes to a folder of its own, so no earlier file is replaced.
-    target = f"{target.rstrip('/')}/export-{uuid.uuid4().hex[:12]}"
+    target = f"{resolved(stacked.sparkSession, target)}/export-{uuid.uuid4().hex[:12]}"
 
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
         import pyarrow.fs as pafs
@@ -56,10 +56,7 @@ def export_reports(tables: dict[str, DataFrame], key: str, target: str, prefix:
             rows = [json.loads(r) for r in pdf.loc[pdf["_table"] == name, "_row"]]
             sheets[name] = pd.DataFrame(rows, columns=cols)
         data = encode_workbook(sheets)
-        if "://" in target:
-            fs, base = pafs.FileSystem.from_uri(target)
-        else:
-            fs, base = pafs.LocalFileSystem(), target[len("file:"):] if target.startswith("file:") else target
+        fs, base = pafs.FileSystem.from_uri(target)
         fs.create_dir(base, recursive=True)
         final = f"{base}/{prefix}-{_safe(str(report_key))}-part{part:03d}.xlsx"
         temp = f"{final}.{uuid.uuid4().hex}.tmp"

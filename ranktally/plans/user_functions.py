@@ -3,8 +3,8 @@
 ``ballot_shape`` is a row function: for each form response it reports how
 many pick cells are filled, how many are blank, how many repeat an earlier
 pick after normalisation, and the longest pick.  It runs on Arrow batches
-with a declared output schema.  ``clip_long_text`` is a column function and
-``voter_share`` a table function.
+with a declared output schema.  ``voter_share`` is a table
+function.
 """
 
 from __future__ import annotations
@@ -33,11 +33,6 @@ def ballot_shape(batch: pd.DataFrame) -> pd.DataFrame:
                          "longest": longest.astype("int32")})
 
 
-@register("clip_long_text")
-def clip_long_text(col: Column) -> Column:
-    return F.when(F.length(col) > 200, F.concat(F.substring(col, 1, 200), F.lit("…"))).otherwise(col)
-
-
 @register("voter_share")
 def voter_share(df: DataFrame, column: str = "score") -> DataFrame:
     return share_within(df, column, ["username"], "voter_share")

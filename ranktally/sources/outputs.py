@@ -17,6 +17,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+EMPTY = ".empty"
+
+
 def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
@@ -47,14 +50,20 @@ class OutputStore:
     def versions(self, name: str) -> list[str]:
         return self._names(f"{self.root}/{name}/_commits")
 
-    def has(self, name: str) -> bool:
+    def saved(self, name: str) -> bool:
+        """Whether ``name`` was ever saved, be it as an empty result."""
         return bool(self.versions(name))
 
+    def has(self, name: str) -> bool:
+        """Whether the newest version of ``name`` has rows."""
+        versions = self.versions(name)
+        return bool(versions) and not versions[-1].endswith(EMPTY)
+
     def path(self, name: str) -> str:
         versions = self.versions(name)
         if not versions:
             raise FileNotFoundError(f"no committed output named {name!r} under {self.root}")
-        return f"{self.root}/{name}/v={versions[-1]}"
+        return f"{self.root}/{name}/v={versions[-1].removesuffix(EMPTY)}"
 
     def read(self, name: str) -> DataFrame:
         """The newest committed version of output ``name``."""
@@ -64,12 +73,14 @@ class OutputStore:
         """Write ``df`` as the new version of ``name``; returns whether it was committed.
 
         The data is computed once by the write; emptiness is checked on the
-        written files, and an empty result is not committed.
+        written files.  An empty result is recorded as such: it is no output,
+        but readers then get an empty table instead of an earlier version.
         """
         version = _new_version()
         target = f"{self.root}/{name}/v={version}"
         df.write.mode("errorifexists").parquet(target)
         if skip_empty and self.spark.read.schema(df.schema).parquet(target).isEmpty():
+            self._touch(f"{self.root}/{name}/_commits/{version}{EMPTY}", version)
             return False
         self._touch(f"{self.root}/{name}/_commits/{version}", version)
         return True

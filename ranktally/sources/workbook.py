@@ -169,16 +169,18 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     return materialize(parsed)
 
 
-def workbook_table(rows: DataFrame, workbook: str, schema: StructType, sheet: str | None = None) -> DataFrame:
+def workbook_table(rows: DataFrame, workbook: str | None, schema: StructType, sheet: str | None = None) -> DataFrame:
     """One workbook's sheet (the first by default) as a typed table, the first row naming the columns.
 
+    Without a ``workbook``, the sheets of all workbooks make one table.
+
     Columns are found by header name and cast to the declared types; a column
     missing from the sheet comes out null.
     """
-    mine = rows.where(F.col("workbook") == workbook)
+    mine = rows if workbook is None else rows.where(F.col("workbook") == workbook)
     mine = mine.where(F.col("sheet") == sheet) if sheet is not None else mine.where(F.col("sheet_index") == 0)
-    header = mine.where(F.col("row") == 0).select(F.col("sheet").alias("_s"), F.col("cells").alias("_h"))
-    data = mine.where(F.col("row") > 0).join(header, F.col("sheet") == F.col("_s"))
+    header = mine.where(F.col("row") == 0).select(F.col("workbook").alias("_w"), F.col("sheet").alias("_s"), F.col("cells").alias("_h"))
+    data = mine.where(F.col("row") > 0).join(header, (F.col("workbook") == F.col("_w")) & (F.col("sheet") == F.col("_s")))
     cols = []
     for field in schema.fields:
         pos = F.array_position(F.col("_h"), field.name)

@@ -52,9 +52,8 @@ class BatchLog:
         return True
 
     def read(self, name: str, schema=None) -> DataFrame | None:
-        """All committed batches of table ``name`` (None before the first commit)."""
+        """All committed batches of table ``name`` (None before the first commit); a lost one is an error."""
         paths = [f"{self.root}/{name}/b={b:012d}-{a}" for b, a in sorted(self._commits().items())]
-        paths = [p for p in paths if self._fs.exists(self._Path(p))]
         if not paths:
             return None
         reader = self.spark.read

@@ -143,21 +143,16 @@ def live_leaderboard(spark: SparkSession, log_root: str, albums: DataFrame,
 
 def start_hourly_stream(spark: SparkSession, landing: str, log_root: str, checkpoint: str,
                         files_per_batch: int = 8) -> StreamingQuery:
-    """Log each distinct delivered version with the clock hour of its submission.
+    """Log every delivered version with the clock hour of its submission.
 
-    Redeliveries share ``response_id`` and ``ingested_at``; they are dropped in
-    the stream with state bounded by a one-day watermark on arrival time.
+    Redeliveries share ``response_id`` and ``ingested_at`` and are told apart
+    when the log is read, so a file that lands late, however old, counts.
     Versions whose submission text is missing or unreadable are not counted.
     The hour comes from the submission text, so rows arriving days late still
     land in their own hour when the log is read.
     """
     log = BatchLog(spark, log_root)
-    # Watermarks need a zoned timestamp; only the delay matters, so the
-    # session zone used for the conversion does not change the result.
-    stream = ballot_stream(spark, landing, files_per_batch) \
-        .withColumn("_arrival", F.col("ingested_at").cast("timestamp")) \
-        .withWatermark("_arrival", "1 day") \
-        .dropDuplicatesWithinWatermark(["response_id", "ingested_at"])
+    stream = ballot_stream(spark, landing, files_per_batch)
     hour = F.date_trunc("hour", parse_form_timestamp("submitted_at", strict=False)).cast("timestamp_ntz")
     tagged = stream.select("response_id", "ingested_at", hour.alias("hour_start")) \
         .where(F.col("hour_start").isNotNull())

@@ -1,10 +1,13 @@
 """Jobs, the output store and the full run: atomic versions, skip-empty, stop and resume."""
 
+import uuid
+
 import pytest
 
 from ranktally.plans import jobs
 from ranktally.plans.poll import Poll
 from ranktally.plans.steps import ConfigError, run_steps
+from ranktally.session import shared_dir
 from ranktally.sources.outputs import OutputStore
 
 from .compare import same_rows
@@ -20,7 +23,7 @@ def test_store_versions_and_skips_empty(spark, tmp_path):
     assert store.write("t", spark.range(5))
     assert len(store.versions("t")) == 2 and store.read("t").count() == 5
     assert not store.write("t", spark.range(0))
-    assert store.read("t").count() == 5
+    assert store.read("t").count() == 0
     assert not store.write("empty", spark.range(0)) and not store.has("empty")
 
 
@@ -48,3 +51,10 @@ def test_steps_save_through_the_store(spark, tmp_path):
     store = OutputStore(spark, str(tmp_path))
     run_steps(spark, config, store)
     assert sorted(rows(store.read("sums"))) == [("a", 3), ("b", 0)]
+
+
+def test_an_empty_result_hides_the_earlier_one(spark):
+    store = OutputStore(spark, f"{shared_dir(spark)}/{uuid.uuid4().hex}")
+    assert store.write("votes", spark.range(3)) and store.has("votes")
+    assert not store.write("votes", spark.range(0)) and not store.has("votes")
+    assert store.saved("votes") and store.read("votes").count() == 0

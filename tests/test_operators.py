@@ -171,3 +171,21 @@ def test_config_validation_reports_all_problems():
         validate(bad)
     text = str(err.value)
     assert "unknown type" in text and "missing" in text and "'map'" in text
+
+
+def test_back_fill_takes_the_row_at_the_label_itself(spark):
+    df = spark.createDataFrame([(1, "a"), (5, "b"), (9, "c")], "k int, v string")
+    labels = spark.createDataFrame([(0,), (5,), (6,)], "k int")
+    for buckets in (1, 3):
+        assert {r.k: r.v for r in T.reindex_fill(df, labels, "k", "bfill", buckets).collect()} == {0: "a", 5: "b", 6: "c"}
+
+
+def test_first_rank_numbers_every_row_once(spark):
+    df = spark.range(40_000).select("id", (F.col("id") % 97).alias("v"), F.repeat(F.lit("x"), F.col("id").cast("int") % 50).alias("text"))
+    got = add_rank(df, "v", "r", method="first", tie_breakers=["id"], buckets=7)
+    assert tuple(got.agg(F.min("r"), F.max("r"), F.count_distinct("r")).first()) == (1, 40_000, 40_000)
+
+
+def test_a_date_with_a_line_break_is_no_date(spark):
+    row = spark.createDataFrame([("2021-04-03\n",)], "s string").select(parse_form_timestamp("s", strict=False)).first()
+    assert row[0] is None
