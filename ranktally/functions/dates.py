@@ -51,6 +51,19 @@ def parse_form_timestamp(text: Column | str, day_first: bool = True, strict: boo
         .otherwise(F.raise_error(F.concat(F.lit("unreadable form timestamp: "), text)).cast("timestamp_ntz"))
 
 
+def parse_form_timestamp_near(text: Column | str, seen: Column | str) -> Column:
+    """The valid reading closest to the time ``seen`` and not after it.
+
+    ``03/04/2021`` names two days; a form is sent before its response arrives,
+    so the later of the possible days up to the arrival is the likely one.
+    Without such a reading the usual order of preference decides.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    seen = F.col(seen) if isinstance(seen, str) else seen
+    readings = [F.when(r <= seen, r) for r in (_read(text, s) for s in (ISO, DAY_FIRST, MONTH_FIRST))]
+    return F.coalesce(F.greatest(*readings), parse_form_timestamp(text))
+
+
 def date_parts(ts: Column) -> dict[str, Column]:
     """The derived date columns added next to a parsed timestamp."""
     return {

@@ -26,7 +26,8 @@ _OPS = {
 @dataclass(frozen=True)
 class Clause:
     """``left op right``; ``right`` may be a value, a list, a column name
-    (with ``right_is_column``) or any Column expression, such as arithmetic."""
+    (with ``right_is_column``), a column times a number plus a number, written
+    ``{"column": name, "times": a, "plus": b}``, or any Column expression."""
 
     left: str
     op: str
@@ -44,6 +45,8 @@ class Clause:
             raise ValueError(f"unknown comparison {self.op!r}")
         if isinstance(self.right, Column):
             right = self.right
+        elif isinstance(self.right, dict):
+            right = F.col(self.right["column"]) * F.lit(self.right.get("times", 1)) + F.lit(self.right.get("plus", 0))
         else:
             right = F.col(self.right) if self.right_is_column else F.lit(self.right)
         test = _OPS[op](left, right)

@@ -21,12 +21,15 @@ from .ranking import distinct_values, value_ranks
 
 
 def exact_quantile(df: DataFrame, value: str, q: float, group_by: Sequence[str] = (),
-                   n_name: str = "n", q_name: str = "q") -> DataFrame:
-    """One row per group: ``n`` non-null values and their interpolated ``q`` quantile."""
+                   n_name: str = "n", q_name: str = "q", weight: str | None = None) -> DataFrame:
+    """One row per group: ``n`` non-null values and their interpolated ``q`` quantile.
+
+    With ``weight``, each row stands for that many equal values.
+    """
     keys = list(group_by)
     # The distinct values are few next to the rows; storing them once keeps the
     # input from being recomputed by each of the steps below.
-    counts = materialize(distinct_values(df, value, keys))
+    counts = materialize(distinct_values(df, value, keys, weight))
     ranks = value_ranks(counts, value, keys, ascending=True, counted=True)
     totals = ranks.groupBy(*keys).agg(F.sum("_mult").alias(n_name))
     sized = ranks.join(totals, keys) if keys else ranks.withColumn(n_name, totals.select(n_name).scalar())

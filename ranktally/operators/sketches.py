@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_package
+from ..session import materialize, ship_package
 
 
 def approx_distinct(df: DataFrame, column: str, name: str, rsd: float = 0.005) -> DataFrame:
@@ -65,7 +65,8 @@ def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, error: floa
 
     ship_package(df.sparkSession)
     dtype = df.schema[column].dataType.simpleString()
-    summaries = df.select(column).mapInPandas(summarize, f"_value {dtype}, _count long, _rows long")
+    # Stored: they are small, and both the total and the result read them.
+    summaries = materialize(df.select(column).mapInPandas(summarize, f"_value {dtype}, _count long, _rows long"))
     total = summaries.agg(F.sum("_rows")).scalar()
     merged = summaries.where(F.col("_value").isNotNull()).groupBy("_value").agg(F.sum("_count").alias(name))
     return merged.where(F.col(name) >= F.lit(support - error) * total) \

@@ -10,6 +10,8 @@ with the same outputs as an uninterrupted run.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,10 +57,10 @@ def _scored(entries: DataFrame, rule: ScoreRule) -> DataFrame:
 def album_stats(poll: Poll, store: OutputStore) -> DataFrame:
     """Votes matched to albums, the leaderboard and its three category summaries."""
     votes = _scored(_input(store, "user_entries", poll.user_entries), poll.rule)
-    albums = _input(store, "albums_list_dedup", poll.albums)
-    rows = materialize(L.album_rows(votes, albums, poll.rule))
+    albums = _input(store, "albums_list_dedup", poll.stored_albums)
+    rows = materialize(L.album_rows(L.spelling_totals(votes), albums, poll.rule))
     genre, family, country = (L.category_stats(rows, c) for c in ("genre", "family", "origin"))
-    stats = L.album_stats_final(rows, family)
+    stats = L.album_stats_final(L.album_measures(rows, family))
     _save(store, {
         "entries_full": L.entries_full(votes, albums).select(*L.ENTRIES_FULL_COLUMNS),
         "genre_stats": genre, "family_stats": family, "country_stats": country,
@@ -81,14 +83,17 @@ def with_rarity_key(stats: DataFrame) -> DataFrame:
 def user_stats(poll: Poll, store: OutputStore) -> DataFrame:
     """Votes enriched with album statistics, then voter profiles and rankings."""
     votes = _input(store, "user_entries", poll.user_entries)
-    albums = _input(store, "albums_list_dedup", poll.albums)
+    albums = _input(store, "albums_list_dedup", poll.stored_albums)
     stats = with_rarity_key(_input(store, "album_stats_final", poll.album_stats_final))
-    final = materialize(V.entries_final(votes, albums, stats))
+    by_spelling = materialize(V.albums_by_spelling(albums, stats))
+    counts = votes.groupBy("entry").agg(F.count(F.lit(1)).alias("_n"))
+    popular = V.popular_votes(votes, by_spelling, V.popularity_threshold(counts, by_spelling))
+    _save(store, {"entries_final": V.entries_final(popular)})
+    final = store.read("entries_final")
     _save(store, {
-        "entries_final": final.select(*V.ENTRIES_FINAL_COLUMNS),
         "user_stats": V.user_stats_by_family(final),
         "edgelord_ranking": V.edgelord_ranking(final),
-        "user_picks_ranking": V.user_picks_ranking(final),
+        "user_picks_ranking": V.user_picks_ranking(votes, by_spelling),
     })
     return store.read("user_stats")
 
@@ -97,13 +102,24 @@ JOBS = {"process_entries": process_entries, "process_albums": process_albums,
         "album_stats": album_stats, "user_stats": user_stats}
 
 
+def input_fingerprint(poll: Poll) -> str:
+    """Stands for the rows of the three raw tables: their numbers and order-free sums of their hashes."""
+    parts = []
+    for df in (poll.ballots, poll.catalogue, poll.taxonomy):
+        row = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+        parts += [str(row[0]), str(row[1])]
+    return hashlib.sha256("/".join(parts).encode()).hexdigest()[:16]
+
+
 def full_run(poll: Poll, store: OutputStore, resume: bool = True, stop_after: str | None = None) -> DataFrame:
     """Run the four jobs in order; resume an unfinished run from its first unrecorded stage.
 
+    A run is resumed only over the rows it started with; else a new one starts.
     ``stop_after`` ends the run early after the named stage, leaving it open
     for a later resume (used to exercise restarts).
     """
-    run_id = (store.open_run() if resume else None) or store.start_run()
+    inputs = input_fingerprint(poll)
+    run_id = (store.open_run(inputs) if resume else None) or store.start_run(inputs)
     for stage in STAGES:
         if store.stage_done(run_id, stage):
             continue
@@ -117,7 +133,7 @@ def full_run(poll: Poll, store: OutputStore, resume: bool = True, stop_after: st
 
 def ingest(poll: Poll, store: OutputStore) -> DataFrame:
     """Land current ballots: usable ones as ``ballots_clean``, the rest in ``ballots_quarantine`` with a reason."""
-    clean, quarantine = B.ingest_split(poll.current)
+    clean, quarantine = B.ingest_split(poll.current_whole)
     _save(store, {"ballots_clean": clean, "ballots_quarantine": quarantine})
     return store.read("ballots_clean") if store.saved("ballots_clean") else clean
 

@@ -32,18 +32,22 @@ def _complete(df: DataFrame, columns=ALBUM_KEY):
     return df.where(cond)
 
 
-def album_rows(votes: DataFrame, albums: DataFrame, rule: ScoreRule = ScoreRule()) -> DataFrame:
-    """Vote statistics per (album, family, genre, origin), before ranks.
-
-    Votes are first combined per spelling, map-side, so the ~40 favourite
-    albums that draw a third of all picks arrive at the catalogue join as a
-    few rows instead of millions.  Totals are exact integer sums of score
-    units, rounded once.
-    """
-    per_entry = votes.groupBy("entry").agg(
+def spelling_totals(votes: DataFrame) -> DataFrame:
+    """Vote statistics per spelling: ``_n`` votes, ``_u`` score units, and score and position ranges."""
+    return votes.groupBy("entry").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("_units").alias("_u"),
         F.max("score").alias("_hi"), F.min("score").alias("_lo"),
         F.sum("position").alias("_pos"), F.min("position").alias("_best"), F.max("position").alias("_worst"))
+
+
+def album_rows(per_entry: DataFrame, albums: DataFrame, rule: ScoreRule = ScoreRule()) -> DataFrame:
+    """Vote statistics per (album, family, genre, origin), before ranks.
+
+    Takes the votes combined per spelling (:func:`spelling_totals`), so the
+    ~40 favourite albums that draw a third of all picks arrive at the
+    catalogue join as a few rows instead of millions.  Totals are exact
+    integer sums of score units, rounded once.
+    """
     attrs = _complete(albums.select("entry", *ALBUM_KEY))
     matched = per_entry.join(attrs, "entry")
     grouped = matched.groupBy(*ALBUM_KEY).agg(
@@ -71,8 +75,8 @@ def category_stats(rows: DataFrame, category: str) -> DataFrame:
         .orderBy(F.desc("total_score"), category)
 
 
-def album_stats_final(rows: DataFrame, family_stats: DataFrame) -> DataFrame:
-    """The leaderboard: statistics, four dense ranks, family weight and rarity.
+def album_measures(rows: DataFrame, family_stats: DataFrame) -> DataFrame:
+    """Album rows with their family's weight and their rarity, unranked.
 
     Also carries ``_rarity_key`` = album votes times family votes, an exact
     integer that orders albums by rarity (ascending key = descending rarity).
@@ -80,12 +84,16 @@ def album_stats_final(rows: DataFrame, family_stats: DataFrame) -> DataFrame:
     fam = family_stats.select(F.col("family").alias("_fam"), F.col("vote_weight").alias("family_weight"),
                               F.col("nb_votes").alias("_family_votes"))
     out = rows.join(fam, rows["family"] == fam["_fam"], "left").drop("_fam")
-    out = add_ranks(out, [RankSpec("total_score", "rank"),
+    return out.withColumn("rarity", rarity(F.col("nb_votes"), F.col("family_weight"))) \
+        .withColumn("_rarity_key", F.col("nb_votes") * F.col("_family_votes")).drop("_family_votes")
+
+
+def album_stats_final(measures: DataFrame) -> DataFrame:
+    """The leaderboard: album measures with four dense ranks."""
+    out = add_ranks(measures, [RankSpec("total_score", "rank"),
                           RankSpec("total_score", "family_rank", ("family",)),
                           RankSpec("total_score", "genre_rank", ("genre",)),
                           RankSpec("total_score", "country_rank", ("origin",))])
-    out = out.withColumn("rarity", rarity(F.col("nb_votes"), F.col("family_weight"))) \
-        .withColumn("_rarity_key", F.col("nb_votes") * F.col("_family_votes"))
     return out.select(*ALBUM_STATS_COLUMNS, "_rarity_key")
 
 

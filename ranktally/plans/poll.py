@@ -1,8 +1,8 @@
 """A poll: the three raw tables and every frame derived from them, built lazily.
 
-Each property is a DataFrame plan; nothing runs until an action.  Shared
-intermediate frames (votes, album rows, the leaderboard) are defined once, so
-one action over several outputs lets Spark reuse their exchanges.
+Each property is a DataFrame plan.  Small tables that many plans read (the
+albums by spelling, votes per spelling, album rows) are stored the first time
+a plan needs them, which runs a job; everything on votes waits for an action.
 """
 
 from __future__ import annotations
@@ -36,17 +36,28 @@ class Poll:
 
     # ballots -------------------------------------------------------------
     @cached_property
-    def current(self) -> DataFrame:
+    def current_whole(self) -> DataFrame:
+        """Current ballots with every column, the free text included."""
         return B.current_ballots(self.ballots)
 
+    def current_of(self, *columns: str) -> DataFrame:
+        """Current ballots reduced to ``columns`` before their versions are compared.
+
+        What isn't asked for, such as the free-text comment of up to thousands
+        of characters, never enters the shuffle.  Rows sharing response_id and
+        ingested_at are copies, so the pruned pick is the same version.
+        """
+        return B.current_ballots(self.ballots.select("response_id", "ingested_at", *columns))
+
+    @cached_property
+    def current(self) -> DataFrame:
+        """Current ballots without the free text."""
+        return self.current_of("submitted_at", "username", *B.PICK_COLUMNS)
+
     @cached_property
     def votes(self) -> DataFrame:
-        """Scored votes.  The current versions are picked from only the columns
-        votes use: the free-text comment (up to thousands of characters) never
-        enters the shuffle.  Rows sharing response_id and ingested_at are copies,
-        so the pruned pick is the same version."""
-        needed = ["response_id", "submitted_at", "ingested_at", "username", *B.PICK_COLUMNS]
-        return B.ballot_votes(B.current_ballots(self.ballots.select(*needed)), self.rule)
+        """Scored votes of the current ballots."""
+        return B.ballot_votes(self.current, self.rule)
 
     @property
     def user_entries(self) -> DataFrame:
@@ -69,15 +80,26 @@ class Poll:
     def albums(self) -> DataFrame:
         return C.albums_dedup(self.catalogue_with_family)
 
+    @cached_property
+    def stored_albums(self) -> DataFrame:
+        """``albums``, stored.  Spark splits a hot spelling's votes in a join only
+        when the other side isn't aggregated on the join key in the same plan."""
+        return materialize(self.albums)
+
     # leaderboard ---------------------------------------------------------
     @cached_property
     def entries_full(self) -> DataFrame:
-        return L.entries_full(self.votes, self.albums)
+        return L.entries_full(self.votes, self.stored_albums)
+
+    @cached_property
+    def spelling_totals(self) -> DataFrame:
+        """Votes combined per spelling, stored once for the album rows and the popularity threshold."""
+        return materialize(L.spelling_totals(self.votes))
 
     @cached_property
     def album_rows(self) -> DataFrame:
         """Album statistics before ranks, stored once: they feed four ranks and three summaries."""
-        return materialize(L.album_rows(self.votes, self.albums, self.rule))
+        return materialize(L.album_rows(self.spelling_totals, self.stored_albums, self.rule))
 
     @cached_property
     def genre_stats(self) -> DataFrame:
@@ -91,10 +113,14 @@ class Poll:
     def country_stats(self) -> DataFrame:
         return L.category_stats(self.album_rows, "origin")
 
+    @cached_property
+    def album_measures(self) -> DataFrame:
+        return L.album_measures(self.album_rows, self.family_stats)
+
     @cached_property
     def album_stats(self) -> DataFrame:
         """The leaderboard with the internal rarity key, unsorted."""
-        return L.album_stats_final(self.album_rows, self.family_stats)
+        return L.album_stats_final(self.album_measures)
 
     @property
     def album_stats_final(self) -> DataFrame:
@@ -102,29 +128,38 @@ class Poll:
 
     # voters --------------------------------------------------------------
     @cached_property
-    def entries_final_internal(self) -> DataFrame:
-        return V.entries_final(self.votes, self.albums, self.album_stats)
+    def albums_by_spelling(self) -> DataFrame:
+        """Spellings with their albums' measures, stored: the threshold, the ranks and the votes read them."""
+        return materialize(V.albums_by_spelling(self.stored_albums, self.album_measures))
 
-    @property
+    @cached_property
+    def popularity_threshold(self) -> DataFrame:
+        return V.popularity_threshold(self.spelling_totals, self.albums_by_spelling)
+
+    @cached_property
+    def popular_votes(self) -> DataFrame:
+        return V.popular_votes(self.votes, self.albums_by_spelling, self.popularity_threshold)
+
+    @cached_property
     def entries_final(self) -> DataFrame:
-        return self.entries_final_internal.select(*V.ENTRIES_FINAL_COLUMNS)
+        return V.entries_final(self.popular_votes)
 
     @cached_property
     def user_stats_by_family(self) -> DataFrame:
-        return V.user_stats_by_family(self.entries_final_internal)
+        return V.user_stats_by_family(self.entries_final)
 
     @property
     def edgelord_ranking(self) -> DataFrame:
-        return V.edgelord_ranking(self.entries_final_internal)
+        return V.edgelord_ranking(self.popular_votes)
 
     @property
     def user_picks_ranking(self) -> DataFrame:
-        return V.user_picks_ranking(self.entries_final_internal)
+        return V.user_picks_ranking(self.votes, self.albums_by_spelling)
 
     # dates ---------------------------------------------------------------
     @cached_property
     def ballot_dates(self) -> DataFrame:
-        return B.ballot_dates(self.current)
+        return B.ballot_dates(self.current_of("submitted_at"))
 
     def outputs(self) -> dict[str, DataFrame]:
         """The thirteen saved tables of a full run, by name."""

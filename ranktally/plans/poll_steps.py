@@ -7,7 +7,8 @@ and the album statistics, ranks and family shares are generic steps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ..functions.scoring import ScoreRule
 from ..operators.shares import share_of_total
@@ -22,7 +23,15 @@ def _current(df: DataFrame) -> DataFrame:
 
 @register("ballot_votes")
 def _votes(df: DataFrame) -> DataFrame:
-    return B.ballot_votes(df, ScoreRule()).select(*B.VOTE_COLUMNS)
+    return B.ballot_votes(df, ScoreRule()).select(*B.VOTE_COLUMNS, F.col("_units").alias("units"))
+
+
+@register("score_totals")
+def _totals(df: DataFrame) -> DataFrame:
+    """Exact totals from summed score units, so that equal totals tie in the ranks."""
+    total = ScoreRule().total_from_units(F.col("total_units"))
+    return df.select(*[c for c in df.columns if c != "total_units"], total.alias("total_score"),
+                     (total / F.col("nb_votes")).alias("avg_score"))
 
 
 @register("vote_weight")
@@ -50,12 +59,14 @@ def leaderboard_config(tables: dict) -> dict:
                         "right_fields": ["album", "genre", "origin", "family"]}},
             {"Step": "AlbumStats", "type": "group_compute", "input": "entries_full", "output": "album_stats",
              "params": {"group_by": ["album", "family", "genre", "origin"],
-                        "map": {"position": ["mean", "min", "max"], "score": ["sum", "count", "mean", "min", "max"]}}},
-            {"Step": "Flatten", "type": "rename_columns", "input": "album_stats", "output": "album_flat",
+                        "map": {"position": ["mean", "min", "max"], "units": ["sum"], "score": ["count", "min", "max"]}}},
+            {"Step": "Flatten", "type": "rename_columns", "input": "album_stats", "output": "album_named",
              "params": {"flatten_columns": True, "column_map": {
-                 "score|sum": "total_score", "score|count": "nb_votes", "score|mean": "avg_score",
+                 "units|sum": "total_units", "score|count": "nb_votes",
                  "score|max": "highest_score", "score|min": "lowest_score", "position|mean": "avg_position",
                  "position|min": "best_position", "position|max": "worst_position"}}},
+            {"Step": "ExactTotals", "type": "apply_func_on_df", "input": "album_named", "output": "album_flat",
+             "params": {"func_name": "score_totals"}},
             {"Step": "Rank", "type": "group_rank", "input": "album_flat", "output": "album_ranked",
              "params": {"rank_by": "total_score", "name": "rank"}},
             {"Step": "FamilyRank", "type": "group_rank", "input": "album_ranked", "output": "album_ranked2",
@@ -71,3 +82,26 @@ def leaderboard_config(tables: dict) -> dict:
              "params": {"sort_by": ["rank"], "stable_keys": ["album", "family", "genre", "origin"]}},
         ],
     }
+
+
+def hidden_gems_config(leaderboard: DataFrame, threshold: Column, average_score: float) -> dict:
+    """Steps from the leaderboard to the albums that few but fond voters list, saved for readers.
+
+    Kept are albums below the popularity ``threshold`` whose picks score more
+    than ``average_score`` on average.
+    """
+    names = {"album": "title", "genre": "style", "family": "scene", "origin": "country", "total_score": "points",
+             "nb_votes": "votes", "avg_score": "points_per_vote", "best_position": "best_place"}
+    return {
+        "Tables": {"leaderboard": leaderboard},
+        "Steps": [
+            {"Step": "SmallButLoved", "type": "filter", "input": "leaderboard", "output": "loved",
+             "params": {"filter_map": [
+                 {"left": "total_score", "op": "<", "right": threshold},
+                 {"left": "total_score", "op": ">", "right": {"column": "nb_votes", "times": average_score}}]}},
+            {"Step": "ReaderNames", "type": "rename_columns", "input": "loved", "output": "named",
+             "params": {"column_map": names, "dropcolumns": True}},
+            {"Step": "ReaderOrder", "type": "reindex", "input": "named", "output": "hidden_gems", "save": True,
+             "params": {"columns": list(names.values())}},
+        ],
+    }

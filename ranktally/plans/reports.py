@@ -3,8 +3,8 @@
 The tables are stacked into one long frame of (key, table, row as JSON),
 grouped by key with ``applyInPandas`` and written from the executors, so no
 report passes through the driver.  A key whose rows would exceed a sheet's
-limit is split into numbered parts by a hash of the row, which keeps every
-report bounded without dropping rows.  Each file is written under a
+limit is split into numbered parts, cut by row number, so no sheet exceeds the
+limit and no row is dropped.  Each file is written under a
 temporary name and moved into place, so a report is either whole or absent.
 """
 
@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.ranking import add_rank
 from ..session import materialize, resolved, ship_package
 from ..sources.workbook import MAX_ROWS, encode_workbook
 
@@ -40,10 +41,8 @@ def export_reports(tables: dict[str, DataFrame], key: str, target: str, prefix:
                                    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
                          .alias("_row"))
         stacked = part if stacked is None else stacked.unionByName(part)
-    sizes = stacked.groupBy("_key", "_table").agg(F.count(F.lit(1)).alias("_n")) \
-        .groupBy("_key").agg(F.max("_n").alias("_n"))
-    parts = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(max_rows))).cast("int")
-    tagged = stacked.join(sizes, "_key").withColumn("_part", F.pmod(F.xxhash64("_row"), parts).cast("int"))
+    numbered = add_rank(stacked.where(F.col("_key").isNotNull()), "_row", "_number", ["_key", "_table"], "first", ascending=True)
+    tagged = numbered.withColumn("_part", F.floor((F.col("_number") - 1) / max_rows).cast("int")).drop("_number")
     columns = {name: list(df.columns) for name, df in tables.items()}
     # Each export goes to a folder of its own, so no earlier file is replaced.
     target = f"{resolved(stacked.sparkSession, target)}/export-{uuid.uuid4().hex[:12]}"

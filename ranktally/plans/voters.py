@@ -9,7 +9,6 @@ from ..functions.scoring import edgyness, pop_score
 from ..operators.quantile import exact_quantile
 from ..operators.ranking import add_rank
 from ..operators.shares import share_within
-from ..session import materialize
 
 ENTRIES_FINAL_COLUMNS = ("response_id", "username", "entry", "position", "score", "top_size",
                          "album", "family", "genre", "origin", "total_score", "nb_votes", "rarity",
@@ -17,28 +16,37 @@ ENTRIES_FINAL_COLUMNS = ("response_id", "username", "entry", "position", "score"
 POPULARITY_QUANTILE = 0.666
 
 
-def entries_final(votes: DataFrame, albums: DataFrame, stats: DataFrame,
-                  quantile: float = POPULARITY_QUANTILE) -> DataFrame:
-    """Votes whose spelling is catalogued, with their album's statistics.
+def albums_by_spelling(albums: DataFrame, measures: DataFrame) -> DataFrame:
+    """Each catalogued spelling with every leaderboard row of its album.
 
-    Spellings are first matched to every leaderboard row of their album (a
-    per-spelling table), so the vote-level data is joined once.  A title with
-    two attribute sets gives each of its votes two rows.  Popularity is
-    measured against the exact ``quantile`` of total score over these rows;
-    ``score_weight`` is the album total's share of the voter's summed totals.
+    A title with two attribute sets gives a spelling two rows; an album that
+    misses an attribute has no leaderboard row and gives nulls.
     """
-    album_rows = stats.select("album", "family", "genre", "origin", "total_score", "nb_votes",
-                              "rarity", "_rarity_key")
-    per_entry = albums.select("entry", "album").join(album_rows, "album", "left")
-    # Stored once: the quantile, the voters' sums and the output all scan it.
-    vote_cols = ["response_id", "username", "entry", "position", "score", "top_size"]
-    matched = materialize(votes.select(*vote_cols).join(per_entry, "entry"))
-    threshold = exact_quantile(matched, "total_score", quantile).select("q").scalar()
-    pop = pop_score(F.col("score"), F.col("total_score"), threshold)
-    enriched = matched.withColumn("pop_score", pop) \
+    return albums.select("entry", "album").join(measures, "album", "left")
+
+
+def popularity_threshold(per_entry: DataFrame, by_spelling: DataFrame, quantile: float = POPULARITY_QUANTILE) -> DataFrame:
+    """``n`` and the exact ``quantile`` ``q`` of total score over catalogued votes.
+
+    The votes arrive counted per spelling (``_n``), so no vote is touched again.
+    """
+    counted = per_entry.select("entry", "_n").join(by_spelling.select("entry", "total_score"), "entry")
+    return exact_quantile(counted, "total_score", quantile, weight="_n")
+
+
+def popular_votes(votes: DataFrame, by_spelling: DataFrame, threshold: DataFrame) -> DataFrame:
+    """Catalogued votes with their album's measures, popularity and edginess: one join, no aggregate."""
+    columns = ["album", "family", "genre", "origin", "total_score", "nb_votes", "rarity"]
+    matched = votes.select("response_id", "username", "entry", "position", "score", "top_size") \
+        .join(by_spelling.select("entry", *columns), "entry")
+    pop = pop_score(F.col("score"), F.col("total_score"), threshold.select("q").scalar())
+    return matched.withColumn("pop_score", pop) \
         .withColumn("edgyness", edgyness(F.col("top_size"), F.col("pop_score")))
-    weighted = share_within(enriched, "total_score", ["username"], "score_weight")
-    return weighted.select(*ENTRIES_FINAL_COLUMNS, "_rarity_key")
+
+
+def entries_final(popular: DataFrame) -> DataFrame:
+    """``popular_votes`` with ``score_weight``, the album total's share of the voter's summed totals."""
+    return share_within(popular, "total_score", ["username"], "score_weight").select(*ENTRIES_FINAL_COLUMNS)
 
 
 def _zero(c):
@@ -67,16 +75,18 @@ def edgelord_ranking(final: DataFrame) -> DataFrame:
         .orderBy(F.desc("edgelord_score"), "username")
 
 
-def user_picks_ranking(final: DataFrame) -> DataFrame:
+def user_picks_ranking(votes: DataFrame, by_spelling: DataFrame) -> DataFrame:
     """Every catalogued vote ranked over the whole poll by its album's rarity.
 
     Rarity is ``1 / (votes x family share)``; ranking on the exact integer
     ``album votes x family votes``, ascending, gives the same order with exact
-    ties.  The rank uses bucketed distinct keys, never a one-task window.
+    ties.  Every leaderboard row has votes, so a dense rank over these rows is
+    the rank over the votes, and it reaches each vote with its album.
     """
-    base = final.select("response_id", "username", "position", "_rarity_key")
-    ranked = add_rank(base, "_rarity_key", "rarity_rank", ascending=True)
-    return ranked.select("response_id", "username", "position", "rarity_rank")
+    ranked = add_rank(by_spelling.select("entry", "_rarity_key"), "_rarity_key", "rarity_rank", ascending=True)
+    return votes.select("response_id", "username", "position", "entry") \
+        .join(ranked.select("entry", "rarity_rank"), "entry") \
+        .select("response_id", "username", "position", "rarity_rank")
 
 
 def family_sums(final: DataFrame) -> DataFrame:

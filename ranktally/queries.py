@@ -1,8 +1,9 @@
 """Poll queries as functions of a session and a folder of raw tables.
 
 Every function reads ``ballots``, ``album_catalogue`` and ``genre_families``
-Parquet tables from ``folder`` and returns a lazy DataFrame; the caller
-decides when to run it and where to write it.
+Parquet tables from ``folder`` and returns a DataFrame for the caller to run or
+write.  Building one may already store small shared tables (see
+:class:`~ranktally.plans.poll.Poll`); jobs save their outputs right away.
 """
 
 from __future__ import annotations
@@ -88,9 +89,7 @@ def user_picks_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_quantile(spark: SparkSession, folder: str) -> DataFrame:
     """The exact interpolated 0.666 quantile of total score over catalogued votes."""
-    from .operators.quantile import exact_quantile
-    final = Poll.read(spark, folder).entries_final_internal
-    return exact_quantile(final, "total_score", V.POPULARITY_QUANTILE)
+    return Poll.read(spark, folder).popularity_threshold
 
 
 # --- analyses over the leaderboard --------------------------------------------
@@ -107,12 +106,12 @@ def album_stats_long(spark: SparkSession, folder: str) -> DataFrame:
 
 def album_rank_methods(spark: SparkSession, folder: str) -> DataFrame:
     """Album ranks under the min, max, average and first tie methods."""
-    return L.rank_methods(Poll.read(spark, folder).album_stats)
+    return L.rank_methods(Poll.read(spark, folder).album_rows)
 
 
 def genre_share_of_family(spark: SparkSession, folder: str) -> DataFrame:
     """Each genre's share of its family's total score."""
-    return L.genre_share_of_family(Poll.read(spark, folder).album_stats)
+    return L.genre_share_of_family(Poll.read(spark, folder).album_rows)
 
 
 def category_stats_union(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,7 +134,7 @@ def top_albums_per_family(spark: SparkSession, folder: str) -> DataFrame:
 def album_voter_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per leaderboard album: votes, distinct voters and distinct ballots."""
     p = Poll.read(spark, folder)
-    return L.album_voter_counts(p.entries_full, p.album_stats)
+    return L.album_voter_counts(p.entries_full, p.album_rows)
 
 
 def album_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,14 +151,14 @@ def leaderboard_history(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative leaderboard at the end of every poll day."""
     from .plans.history import leaderboard_history as history
     p = Poll.read(spark, folder)
-    return history(p.current, p.albums, p.rule)
+    return history(p.current, p.stored_albums, p.rule)
 
 
 # --- voters -------------------------------------------------------------------
 
 def voter_family_sums(spark: SparkSession, folder: str) -> DataFrame:
     """Every numeric vote measure summed per voter and family."""
-    return V.family_sums(Poll.read(spark, folder).entries_final_internal)
+    return V.family_sums(Poll.read(spark, folder).entries_final)
 
 
 def voter_family_genre_fanout(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,7 +205,7 @@ def ballot_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def voter_resubmissions(spark: SparkSession, folder: str) -> DataFrame:
     """Voter names with several current ballots, first and last submission."""
-    return B.resubmissions(Poll.read(spark, folder).current)
+    return B.resubmissions(Poll.read(spark, folder).current_of("username", "submitted_at"))
 
 
 def ballot_length_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,7 +215,7 @@ def ballot_length_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_ballots_filled(spark: SparkSession, folder: str) -> DataFrame:
     """Ballots per day over an unbroken calendar, with a running total."""
-    return B.daily_ballots_filled(Poll.read(spark, folder).current)
+    return B.daily_ballots_filled(Poll.read(spark, folder).current_of("submitted_at"))
 
 
 def ballot_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,7 +229,7 @@ def ballot_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_voters(spark: SparkSession, folder: str) -> DataFrame:
     """HyperLogLog estimate of distinct voter names."""
     from .operators.sketches import approx_distinct
-    return approx_distinct(Poll.read(spark, folder).current, "username", "voters")
+    return approx_distinct(Poll.read(spark, folder).current_of("username"), "username", "voters")
 
 
 def approx_distinct_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,7 +241,9 @@ def approx_distinct_entries(spark: SparkSession, folder: str) -> DataFrame:
 def approx_score_quantile(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch estimate of the 0.666 quantile of total score over catalogued votes."""
     from .operators.sketches import approx_quantile
-    return approx_quantile(Poll.read(spark, folder).entries_final_internal, "total_score", V.POPULARITY_QUANTILE)
+    p = Poll.read(spark, folder)
+    catalogued = p.votes.select("entry").join(p.albums_by_spelling.select("entry", "total_score"), "entry")
+    return approx_quantile(catalogued, "total_score", V.POPULARITY_QUANTILE)
 
 
 def approx_heavy_albums(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,7 +352,7 @@ def voter_taste_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def family_affinity(spark: SparkSession, folder: str) -> DataFrame:
     """How voters of each strongest family spread their catalogued votes over families."""
     p = Poll.read(spark, folder)
-    return V.family_affinity(p.entries_final_internal, p.user_stats_by_family)
+    return V.family_affinity(p.popular_votes, p.user_stats_by_family)
 
 
 def curation_progress(spark: SparkSession, folder: str) -> DataFrame:
@@ -363,4 +364,4 @@ def album_momentum(spark: SparkSession, folder: str) -> DataFrame:
     """Late risers: each album's vote rate in the poll's last seven days against its earlier rate."""
     from .plans.history import album_momentum as momentum
     p = Poll.read(spark, folder)
-    return momentum(p.current, p.albums, p.rule)
+    return momentum(p.current, p.stored_albums, p.rule)

@@ -95,15 +95,17 @@ class OutputStore:
     def finished_stages(self, run_id: str) -> list[str]:
         return [n[:-5] for n in self._names(f"{self.root}/_runs/{run_id}") if n.endswith(".done")]
 
-    def open_run(self) -> str | None:
-        """The newest run that started but did not finish, if any."""
-        for run_id in reversed(self._names(f"{self.root}/_runs")):
-            if not self.stage_done(run_id, "complete"):
-                return run_id
+    def open_run(self, inputs: str | None = None) -> str | None:
+        """The newest run if it did not finish and, when given, had these ``inputs``."""
+        runs = self._names(f"{self.root}/_runs")
+        if not runs or self.stage_done(runs[-1], "complete"):
             return None
-        return None
+        same = inputs is None or self._exists(f"{self.root}/_runs/{runs[-1]}/inputs-{inputs}")
+        return runs[-1] if same else None
 
-    def start_run(self) -> str:
+    def start_run(self, inputs: str = "") -> str:
+        """Open a run over the inputs that the fingerprint ``inputs`` stands for."""
         run_id = _new_version()
+        self._touch(f"{self.root}/_runs/{run_id}/inputs-{inputs}", inputs)
         self._touch(f"{self.root}/_runs/{run_id}/started", run_id)
         return run_id

@@ -35,9 +35,11 @@ def test_spelling_suggestions_recover_held_out_albums(poll):
 
 def test_family_prediction_is_not_below_the_prior(poll):
     albums = poll.albums.where(~held_out())
-    rows = L.album_rows(poll.votes, albums)
-    stats = L.album_stats_final(rows, L.category_stats(rows, "family"))
-    profiles = V.user_stats_by_family(V.entries_final(poll.votes, albums, stats))
+    totals = L.spelling_totals(poll.votes)
+    rows = L.album_rows(totals, albums)
+    by_spelling = V.albums_by_spelling(albums, L.album_measures(rows, L.category_stats(rows, "family")))
+    popular = V.popular_votes(poll.votes, by_spelling, V.popularity_threshold(totals, by_spelling))
+    profiles = V.user_stats_by_family(V.entries_final(popular))
     truth = poll.albums.where(held_out()).select("entry", F.col("family").alias("truth"))
     got = predict_families(poll.votes, albums, profiles).join(truth, "entry")
     r = got.agg(F.count("*").alias("n"), F.sum((F.col("family") == F.col("truth")).cast("int")).alias("ok")).first()

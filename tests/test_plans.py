@@ -20,7 +20,7 @@ def test_votes_are_pre_aggregated_before_the_catalogue_join(spark, small):
     assert rows.count() > 0
     from ranktally.plans import leaderboard as L
     p = Poll.read(spark, small)
-    plan = L.album_rows(p.votes, p.albums)._jdf.queryExecution().optimizedPlan().toString()
+    plan = L.album_rows(L.spelling_totals(p.votes), p.albums)._jdf.queryExecution().optimizedPlan().toString()
     # the per-spelling aggregate sits below the join with the catalogue
     join_at = plan.find("Join Inner")
     assert join_at >= 0 and "Aggregate [entry" in plan[join_at:]
