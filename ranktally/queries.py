@@ -365,3 +365,49 @@ def album_momentum(spark: SparkSession, folder: str) -> DataFrame:
     from .plans.history import album_momentum as momentum
     p = Poll.read(spark, folder)
     return momentum(p.current, p.stored_albums, p.rule)
+
+
+def voter_consensus(spark: SparkSession, folder: str) -> DataFrame:
+    """Per album, how evenly its votes spread over positions and voter families: broad favourites or niche ones."""
+    from .plans.insights import voter_consensus as consensus
+    p = Poll.read(spark, folder)
+    return consensus(p.entries_full, p.album_rows, p.user_stats_by_family)
+
+
+def album_duel_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Albums by head-to-head wins on ballots instead of points."""
+    from .plans.insights import album_duels
+    return album_duels(Poll.read(spark, folder).entries_full)
+
+
+def score_ladder(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each percentage of the winner's score stands on the leaderboard."""
+    from .plans.insights import score_ladder as ladder
+    return ladder(Poll.read(spark, folder).album_stats)
+
+
+def hidden_gems(spark: SparkSession, folder: str) -> DataFrame:
+    """Albums that few but fond voters list, by a configured chain of steps; saved by name."""
+    from .plans.insights import MEAN_SCORE
+    from .plans.poll_steps import hidden_gems_config
+    from .plans.steps import run_steps
+    p = Poll.read(spark, folder)
+    store = output_store(spark, folder)
+    run_steps(spark, hidden_gems_config(p.album_stats, p.popularity_threshold.select("q").scalar(), MEAN_SCORE), store)
+    return store.read("hidden_gems")
+
+
+def input_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, nulls, distinct values and longest text of every column of the raw tables."""
+    from .plans.insights import input_profile as profile
+    p = Poll.read(spark, folder)
+    return profile({"ballots": p.ballots, "album_catalogue": p.catalogue, "genre_families": p.taxonomy})
+
+
+def catalogue_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue and taxonomy faults with the votes at stake, saved for the curators."""
+    from .plans.insights import catalogue_faults
+    p = Poll.read(spark, folder)
+    store = output_store(spark, folder)
+    store.write("catalogue_faults", catalogue_faults(p.catalogue, p.taxonomy, p.spelling_totals))
+    return store.read("catalogue_faults")

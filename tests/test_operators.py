@@ -121,6 +121,22 @@ def test_reindex_fill(spark):
         assert [got[k] for k in (0, 2, 4, 6, 10)] == expected, method
 
 
+def test_reindex_fill_with_limit_tolerance_and_ties(spark):
+    df = spark.createDataFrame([(0.0, "a"), (4.0, "b"), (20.0, "c")], "k double, v string")
+    labels = spark.createDataFrame([(float(k),) for k in range(0, 13, 2)], "k double")
+    got = lambda **how: [r.v for r in T.reindex_fill(df, labels, "k", buckets=3, **how).orderBy("k").collect()]
+    assert got(method="ffill", limit=2) == ["a", "a", "b", "b", "b", None, None]
+    assert got(method="bfill", limit=1) == ["a", "b", "b", None, None, None, "c"]
+    assert got(method="nearest") == ["a", "b", "b", "b", "b", "b", "c"]
+    assert got(method="nearest", tolerance=2) == ["a", "b", "b", "b", None, None, None]
+
+
+def test_configured_filters_take_arithmetic(spark):
+    df = spark.createDataFrame([(10.0, 2), (3.0, 2), (None, 1)], "total double, n long")
+    clause = {"left": "total", "op": ">", "right": {"column": "n", "times": 2, "plus": 1}}
+    assert [r.total for r in filter_clauses(df, [clause]).collect()] == [10.0]
+
+
 def test_filter_not_equal_lets_nulls_pass(spark):
     df = spark.createDataFrame([(1,), (2,), (None,)], "x long")
     assert sorted(r.x or -1 for r in filter_clauses(df, [Clause("x", "!=", 1)]).collect()) == [-1, 2]
