@@ -11,16 +11,20 @@ from ..session import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (columns a, b): the smallest node reachable.
 
-    Each round hooks every node to its smallest neighbour and then looks only
-    at the edges between the clusters so made, which soon leaves none.  The
-    clusterings are composed from the last to the first.  Loops are ignored
-    and an empty table gives an empty one.  All rounds are stored tables.
+    Each round hooks every node to the neighbour with the smallest hash and
+    then looks only at the edges between the clusters so made.  By hash, not by
+    number, long chains of rising numbers shrink as fast as any other graph,
+    and the rounds grow with the logarithm of the longest chain.  The
+    clusterings are composed from the last to the first, and each cluster is
+    named after its smallest node.  Loops are ignored and an empty table gives
+    an empty one.  All rounds are stored tables.
     """
+    hashed = lambda node: F.struct(F.xxhash64(node), F.col(node).alias("node"))
     edges = edges.where("a <> b").select("a", "b")
     rounds = []
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        hooks = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("parent")))
+        hooks = materialize(both.groupBy(F.col("a").alias("node")).agg(F.min(F.least(hashed("a"), hashed("b")))["node"].alias("parent")))
         if hooks.isEmpty():
             break
         rounds.append(hooks)
@@ -36,4 +40,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         later = found.select(F.col("node").alias("parent"), "component")
         found = materialize(hooks.join(later, "parent", "left")
                             .select("node", F.coalesce("component", "parent").alias("component")))
-    return found
+    smallest = found.groupBy("component").agg(F.min("node").alias("smallest"))
+    return found.join(smallest, "component").select("node", F.col("smallest").alias("component"))

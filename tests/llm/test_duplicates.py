@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from ranktally.llm import repeats, simhash
+from ranktally.llm import components, repeats, simhash
 from ranktally.llm.components import connected_components
 from ranktally.session import materialize
 
@@ -76,6 +76,14 @@ def test_components_of_a_long_chain(spark):
     assert found == {**dict.fromkeys(range(200), 0), 500: 500, 501: 500}
 
 
+def test_components_of_rising_numbers_take_few_rounds(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(components, "materialize", lambda df: stored.append(1) or materialize(df))
+    edges = spark.range(1000).selectExpr("id as a", "id + 1 as b")
+    assert connected_components(edges).where("component <> 0").isEmpty()
+    assert len(stored) < 60
+
+
 def slow_removal(texts: list, window: int) -> list[tuple]:
     words = [(t or "").encode().split() for t in texts]
     counts = Counter(tuple(w[i:i + window]) for w in words for i in range(len(w) - window + 1))
