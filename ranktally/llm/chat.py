@@ -48,10 +48,16 @@ def format_chats(df: DataFrame, key: str = "conv_id", turn: str = "turn", role:
     """
     rows = df.select(df[key].alias("key"), df[turn].alias("turn"), F.coalesce(df[role], F.lit("")).alias("role"),
                      F.coalesce(df[parts], F.array()).cast(f"array<{PART}>").alias("parts"))
-    write = lambda p: F.when(F.coalesce(p["type"], F.lit("text")) == "text", escape(F.coalesce(p["text"], F.lit("")))) \
-        .otherwise(F.concat(F.lit("<|"), escape(p["type"]), F.lit("|>")))
+
+    def write(so_far, part):  # adjacent texts are escaped as one: a control string may begin in one and end in the next
+        text = F.concat(so_far["text"], F.coalesce(part["text"], F.lit("")))
+        placed = F.concat(so_far["done"], escape(so_far["text"]), F.lit("<|"), escape(part["type"]), F.lit("|>"))
+        is_text = F.coalesce(part["type"], F.lit("text")) == "text"
+        return F.struct(F.when(is_text, so_far["done"]).otherwise(placed).alias("done"), F.when(is_text, text).otherwise("").alias("text"))
+
+    nothing = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
     rows = rows.withColumn("head", F.concat(F.lit(START), escape(F.col("role")), F.lit(SEPARATOR))) \
-        .withColumn("content", F.array_join(F.transform("parts", write), "")) \
+        .withColumn("content", F.aggregate("parts", nothing, write, lambda x: F.concat(x["done"], escape(x["text"])))) \
         .withColumn("attached", F.transform(F.filter("parts", lambda p: p["type"] != "text"),
                                             lambda p: F.struct(p["type"].alias("type"), p["ref"].alias("ref"), F.coalesce(p["tokens"], F.lit(0)).alias("tokens"))))
     length = F.length("head") + F.length("content") + len(END)
