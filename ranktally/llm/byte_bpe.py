@@ -42,6 +42,7 @@ SHORT = "stmd"
 LONG = ("re", "ve", "ll")
 
 CACHED_PIECES = 100_000
+CACHED_LENGTH = 200
 LONG_PIECE = 64
 BLOCK = 256
 
@@ -137,7 +138,8 @@ class _Pieces(dict):
     """Token ids by piece, filled as pieces occur.
 
     When it is full it starts anew, but pieces that come up again are taken
-    over from the full one, so frequent pieces are merged only once.
+    over from the full one, so frequent pieces are merged only once.  Very long
+    pieces hardly come up again and aren't kept.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
@@ -145,6 +147,8 @@ class _Pieces(dict):
         self.ranks, self.older = ranks, {}
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
+        if len(piece) > CACHED_LENGTH:
+            return merge_pairs(piece.encode(), self.ranks)
         if len(self) >= CACHED_PIECES:
             self.older = dict(self)
             self.clear()

@@ -26,7 +26,7 @@ from .batches import text_pieces
 SYMBOLS = b"#*$%&|<>"
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-CACHED_WORDS = 250_000
+CACHED_TOKENS = 800_000
 
 # First bytes of UTF-8 characters: of all, and of those from U+0280 on, where the Latin letters end.
 _LEADS = bytes([*range(0x80), *range(0xC0, 0x100)])
@@ -57,7 +57,7 @@ class Vocabulary:
 
     def learn(self, words: set[bytes]) -> None:
         """Tokenise the new ones among ``words`` in one call; a full cache starts anew."""
-        if len(self.numbers) >= CACHED_WORDS:
+        if len(self.tokens) >= CACHED_TOKENS:
             self._forget()
         new = [w for w in words if w not in self.numbers]
         self.numbers.update(zip(new, itertools.count(len(self.numbers))))
@@ -77,7 +77,8 @@ def repeated_words(numbers: np.ndarray) -> int:
     """How many words lie in a three-word window that occurs more than once."""
     if len(numbers) < 4:
         return 0
-    windows = numbers[:-2] << 42 | numbers[1:-1] << 21 | numbers[2:]
+    pairs = np.unique(numbers[:-1] << 32 | numbers[1:], return_inverse=True)[1]
+    windows = pairs[:-1] << 32 | numbers[2:]
     order = np.argsort(windows)
     same = np.diff(windows[order]) == 0
     again = np.zeros(len(windows), bool)
