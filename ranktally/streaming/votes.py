@@ -11,6 +11,7 @@ from ..functions.scoring import ScoreRule
 from ..operators.ranking import add_rank
 from ..plans.ballots import VOTE_COLUMNS, ballot_votes, current_ballots
 from ..plans.leaderboard import ALBUM_KEY
+from ..session import materialize
 from ..sources.schemas import BALLOTS
 from .batchlog import BatchLog
 
@@ -76,10 +77,11 @@ def start_leaderboard_stream(spark: SparkSession, landing: str, log_root: str, c
     """Keep per-spelling vote totals up to date as responses arrive.
 
     For the responses in a batch, the previously current version's votes are
-    retracted and the new current version's votes added, as signed deltas per
-    spelling; the running totals table is rewritten from the previous totals
-    plus the delta.  The catalogue is static; :func:`live_leaderboard` joins
-    it at read time.
+    retracted and the new current version's votes added, and the batch logs
+    the change per spelling.  Of earlier batches only the versions within the
+    batch's range of response ids are read, and votes only of batches that
+    hold a replaced version, so the work follows the batch and not the past.
+    The catalogue is static; :func:`live_leaderboard` joins it at read time.
     """
     log = BatchLog(spark, log_root)
 
@@ -90,12 +92,14 @@ def start_leaderboard_stream(spark: SparkSession, landing: str, log_root: str, c
         new_versions = cur.select("response_id", "ingested_at").withColumn("_batch", F.lit(batch_id).cast("long"))
         new_votes = ballot_votes(cur, rule).select("response_id", F.col("_ingested").alias("ingested_at"),
                                                   "entry", "_units").withColumn("_batch", F.lit(batch_id).cast("long"))
-        old_versions, old_votes = log.read("versions"), log.read("votes")
+        old_versions = log.read("versions")
         if old_versions is None:
             before = new_versions.limit(0)
             all_versions = new_versions
         else:
-            touched = old_versions.join(new_versions.select("response_id"), "response_id", "left_semi")
+            ids = cur.agg(F.min("response_id"), F.max("response_id")).first()
+            touched = old_versions.where(F.col("response_id").between(*map(F.lit, ids))) \
+                .join(new_versions.select("response_id"), "response_id", "left_semi")
             before = _winners(touched)
             all_versions = touched.unionByName(new_versions)
         after = _winners(all_versions)
@@ -103,21 +107,16 @@ def start_leaderboard_stream(spark: SparkSession, landing: str, log_root: str, c
         plus = new_votes.join(after, ["response_id", "ingested_at", "_batch"], "left_semi") \
             .select("entry", F.lit(1).alias("_n"), "_units")
         deltas = plus
+        retract = materialize(before.join(changed, "response_id", "left_semi"))
+        old_votes = log.read("votes", {row[0] for row in retract.select("_batch").distinct().collect()})  # batch numbers
         if old_votes is not None:
-            retract = before.join(changed, "response_id", "left_semi")
             minus = old_votes.join(retract, ["response_id", "ingested_at", "_batch"], "left_semi") \
                 .select("entry", F.lit(-1).alias("_n"), (-F.col("_units")).alias("_units"))
             deltas = plus.unionByName(minus)
         delta = deltas.groupBy("entry").agg(F.sum("_n").alias("_n"), F.sum("_units").alias("_units"))
-        totals = log.read("totals_snapshot")
-        if totals is not None:
-            last = totals.agg(F.max("_batch")).scalar()
-            delta = delta.unionByName(totals.where(F.col("_batch") == last).select("entry", "_n", "_units"))
-        snapshot = delta.groupBy("entry").agg(F.sum("_n").alias("_n"), F.sum("_units").alias("_units")) \
-            .where(F.col("_n") != 0)
-        log.write(batch_id, {"versions": new_versions.drop("_batch"),
+        log.write(batch_id, {"versions": new_versions.drop("_batch").sortWithinPartitions("response_id"),
                              "votes": new_votes.drop("_batch"),
-                             "totals_snapshot": snapshot})
+                             "changes": delta})
 
     return ballot_stream(spark, landing, files_per_batch).writeStream \
         .foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -125,13 +124,12 @@ def start_leaderboard_stream(spark: SparkSession, landing: str, log_root: str, c
 
 def live_leaderboard(spark: SparkSession, log_root: str, albums: DataFrame,
                      rule: ScoreRule = ScoreRule()) -> DataFrame:
-    """Album totals, vote counts and overall dense rank from the latest totals snapshot."""
-    totals = BatchLog(spark, log_root).read("totals_snapshot")
-    if totals is None:
+    """Album totals, vote counts and overall dense rank from the changes of all batches."""
+    changes = BatchLog(spark, log_root).read("changes")
+    if changes is None:
         return spark.createDataFrame([], "album string, family string, genre string, origin string, "
                                          "total_score double, nb_votes long, rank long")
-    last = totals.agg(F.max("_batch")).scalar()
-    current = totals.where(F.col("_batch") == last)
+    current = changes.groupBy("entry").agg(F.sum("_n").alias("_n"), F.sum("_units").alias("_units")).where("_n <> 0")
     attrs = albums.select("entry", *ALBUM_KEY)
     for c in ALBUM_KEY:
         attrs = attrs.where(F.col(c).isNotNull())
