@@ -53,21 +53,30 @@ def predict_families(votes: DataFrame, albums: DataFrame, profiles: DataFrame) -
 
     Votes for uncatalogued spellings are first counted per (spelling, voter),
     so a shared name such as a placeholder is one weighted row, then joined
-    to the voters' family weights (weights of a voter sum to 100) and summed
-    per (spelling, family).  The best family wins; ``confidence`` is its share
-    of the summed weight.
+    to the voters' family weights.  A family gains by every vote of a voter
+    who likes it more than voters do on the whole, and starts from its overall
+    share, so a family isn't chosen merely because everybody lists it.  Half
+    of the overall shares is mixed into each voter's weights, since few votes
+    say little.  ``confidence`` is the best family's probability among those
+    that the voters list.
     """
     unknown = votes.join(albums.select("entry"), "entry", "left_anti") \
         .groupBy("entry", "username").agg(F.count(F.lit(1)).alias("_n"))
-    weights = profiles.select("username", "family", "weight")
+    total = Window.partitionBy()
+    shares = profiles.groupBy("family").agg(F.sum("weight").alias("_sum")) \
+        .select("family", (F.col("_sum") / F.sum("_sum").over(total)).alias("_share")).where("_share > 0")  # a row a family
+    # Of (weight + share) / (2 * share) the half is left out: it is the same for all families, also those a voter doesn't list.
+    weights = profiles.join(shares, "family") \
+        .select("username", "family", "_share", F.log1p(F.col("weight") / 100 / F.col("_share")).alias("_gain"))
     scored = unknown.join(weights, "username").groupBy("entry", "family") \
-        .agg(F.sum(F.col("_n") * F.col("weight")).alias("_w"), F.sum("_n").alias("_votes"))
+        .agg(F.round(F.sum(F.col("_n") * F.col("_gain")) + F.log(F.first("_share")), 9).alias("_w"))
     per_entry = scored.groupBy("entry").agg(
         F.max_by("family", F.struct("_w", F.col("family"))).alias("family"),
-        F.max("_w").alias("_best"), F.sum("_w").alias("_total"))
+        F.max("_w").alias("_best"), F.collect_list("_w").alias("_all")) \
+        .withColumn("_odds", F.aggregate("_all", F.lit(0.0), lambda so_far, w: so_far + F.exp(w - F.col("_best"))))
     voters = unknown.groupBy("entry").agg(F.count(F.lit(1)).alias("voters"), F.sum("_n").alias("votes"))
     return per_entry.join(voters, "entry").select(
-        "entry", "family", F.try_divide(F.col("_best"), F.col("_total")).alias("confidence"),
+        "entry", "family", (1 / F.col("_odds")).alias("confidence"),
         F.col("voters").cast("long"), F.col("votes").cast("long"))
 
 

@@ -14,6 +14,7 @@ from ..functions.scoring import ScoreRule
 from ..operators.shares import share_of_total
 from ..operators.udf import register
 from . import ballots as B
+from .user_functions import SPELLING_WORDS_SCHEMA
 
 
 @register("current_ballots")
@@ -105,3 +106,34 @@ def hidden_gems_config(leaderboard: DataFrame, threshold: Column, average_score:
              "params": {"columns": list(names.values())}},
         ],
     }
+
+
+def origin_sheet_config(leaderboard: DataFrame, families: list[str]) -> dict:
+    """Steps from the leaderboard to a sheet of countries: per family its albums, their votes and the best album's."""
+    return {
+        "Tables": {"leaderboard": leaderboard},
+        "Steps": [
+            {"Step": "PerFamily", "type": "group_compute", "input": "leaderboard", "output": "sheet",
+             "params": {"group_by": ["origin", "family"], "map": {"album": ["count"], "nb_votes": ["sum", "max"]},
+                        "unstack": "family", "unstack_values": {"family": families}, "separator": ":"}},
+            {"Step": "Country", "type": "rename_columns", "input": "sheet", "output": "origin_sheet",
+             "params": {"column_map": {"origin": "country"}}},
+        ],
+    }
+
+
+def word_votes_config(spellings: DataFrame) -> dict:
+    """Steps from votes per spelling to votes per word, in which a misspelt name stands out beside the right one."""
+    return {
+        "Tables": {"spellings": spellings},
+        "Steps": [
+            {"Step": "OnlyWords", "type": "apply_func_on_columns", "input": "spellings", "output": "plain",
+             "params": {"func_name": "without_signs", "columns": ["entry"]}},
+            {"Step": "Split", "type": "apply_func_on_axis", "input": "plain", "output": "words",
+             "params": {"func_name": "spelling_words", "schema": SPELLING_WORDS_SCHEMA}},
+            {"Step": "Total", "type": "group_compute", "input": "words", "output": "totals",
+             "params": {"group_by": "word", "map": {"nb_votes": ["count", "sum"]}}},
+            {"Step": "Names", "type": "rename_columns", "input": "totals", "output": "word_votes",
+             "params": {"column_map": {"nb_votes|count": "spellings", "nb_votes|sum": "votes"}}},
+        ],
+    }

@@ -48,10 +48,10 @@ def _merge(df, right_df, left_key="Id", right_key=None, how="inner", left_fields
     return T.merge(df, right_df, left_key, right_key, how, left_fields, right_fields, prefix, null_keys_match)
 
 
-def _group(df, group_by, map, unstack=(), unstack_values=None, fillna=True, order_by=None, row_key=None):
+def _group(df, group_by, map, unstack=(), unstack_values=None, fillna=True, order_by=None, row_key=None, separator="|"):
     keys = [group_by] if isinstance(group_by, str) else list(group_by)
     unstack = [unstack] if isinstance(unstack, str) else list(unstack or ())
-    return T.group_compute(df, keys, map, order_by, row_key, fillna, unstack, unstack_values)
+    return T.group_compute(df, keys, map, order_by, row_key, fillna, unstack, unstack_values, separator)
 
 
 def _rank(df, rank_by, name=None, group_by=None, method="dense", ascending=False, tie_breakers=()):

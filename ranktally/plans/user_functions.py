@@ -3,8 +3,9 @@
 ``ballot_shape`` is a row function: for each form response it reports how
 many pick cells are filled, how many are blank, how many repeat an earlier
 pick after normalisation, and the longest pick.  It runs on Arrow batches
-with a declared output schema.  ``voter_share`` is a table
-function.
+with a declared output schema.  ``spelling_words`` is one that returns
+several rows per row, ``without_signs`` a column function, and
+``voter_share`` a table function.
 """
 
 from __future__ import annotations
@@ -33,6 +34,23 @@ def ballot_shape(batch: pd.DataFrame) -> pd.DataFrame:
                          "longest": longest.astype("int32")})
 
 
+SPELLING_WORDS_SCHEMA = "word string, nb_votes long"
+
+
+@register("without_signs")
+def without_signs(text: Column) -> Column:
+    """Letters, marks and digits in lower case; everything else becomes a space."""
+    return F.lower(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}]+", " "))
+
+
+@register("spelling_words")
+def spelling_words(batch: pd.DataFrame) -> pd.DataFrame:
+    """One row per different word of each spelling, with the spelling's votes."""
+    words = batch["entry"].fillna("").str.split().map(lambda found: list(dict.fromkeys(found)))
+    rows = pd.DataFrame({"word": words, "nb_votes": batch["nb_votes"]}).explode("word")
+    return rows[rows["word"].notna()]
+
+
 @register("voter_share")
 def voter_share(df: DataFrame, column: str = "score") -> DataFrame:
     return share_within(df, column, ["username"], "voter_share")

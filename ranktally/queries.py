@@ -397,6 +397,23 @@ def hidden_gems(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("hidden_gems")
 
 
+def origin_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """A sheet of countries with albums, votes and the best album's votes in each family, by configured steps."""
+    from .plans.poll_steps import origin_sheet_config
+    from .plans.steps import run_steps
+    p = Poll.read(spark, folder)
+    families = [r.family for r in p.taxonomy.where("family is not null").select("family").distinct().orderBy("family").collect()]
+    return run_steps(spark, origin_sheet_config(p.album_stats_final, families))["origin_sheet"]
+
+
+def word_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings and votes that each word occurs in, to notice misspelt names, by configured steps."""
+    from .plans.poll_steps import word_votes_config
+    from .plans.steps import run_steps
+    spellings = Poll.read(spark, folder).spelling_totals.selectExpr("entry", "_n as nb_votes")
+    return run_steps(spark, word_votes_config(spellings))["word_votes"]
+
+
 def input_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, nulls, distinct values and longest text of every column of the raw tables."""
     from .plans.insights import input_profile as profile

@@ -49,6 +49,18 @@ def test_family_prediction_is_not_below_the_prior(poll):
     assert got.where((F.col("confidence") < 0) | (F.col("confidence") > 1)).count() == 0
 
 
+def test_family_of_an_album_that_only_its_fans_list(spark):
+    # Everybody lists pop most; the unknown album's voters list more doom than others do.
+    weights = {"ann": (55.0, 45.0), "bob": (60.0, 40.0), **{f"v{i}": (97.0, 3.0) for i in range(20)}}
+    profiles = spark.createDataFrame([(v, f, w) for v, pair in weights.items() for f, w in zip(("pop", "doom"), pair)],
+                                     "username string, family string, weight double")
+    votes = spark.createDataFrame([("x", "ann"), ("x", "bob"), ("y", "v1"), ("y", "v2"), ("known", "ann")], "entry string, username string")
+    albums = spark.createDataFrame([("known",)], "entry string")
+    found = {r.entry: r for r in predict_families(votes, albums, profiles).collect()}
+    assert {e: r.family for e, r in found.items()} == {"x": "doom", "y": "pop"}
+    assert all(0.5 < r.confidence <= 1 for r in found.values())
+
+
 def test_taste_clusters_cover_every_voter_once(spark, small):
     clusters = Q.voter_taste_clusters(spark, small)
     voters = Poll.read(spark, small).user_stats_by_family.select("username").distinct().count()
