@@ -37,8 +37,10 @@ _BEYOND_LATIN = bytes(range(0xCA, 0x100))
 #: the language's median than this many standard deviations, or when bytes make up more than this share of tokens.
 DEVIATIONS = 5.0
 MOST_BYTE_SHARE = 0.5
-#: A language has a band of its own from so many texts on; else the text's script decides, or nothing.
-LEAST_TEXTS = 100
+#: The quartiles of few texts are uncertain, so a band is wider by this number over the number of its texts.
+WIDER_FOR_FEW = 10.0
+#: A deviation counts as this share of the median at least, since copies of a text don't deviate at all.
+LEAST_DEVIATION = 0.01
 
 
 class Vocabulary:
@@ -158,24 +160,34 @@ def judge(measured: DataFrame, lang: str = "lang", into: str = "quality") -> Dat
     ``base_failed``: fewer than 50 words, or over half of them in repeated
     three-word windows.  ``kept``: not failed, and within the band of the
     language (see ``DEVIATIONS``).  Bands come from all texts of a language in
-    ``measured``, which is read twice and so should be a stored table.  A null
-    or rare language is judged by its script.
+    ``measured``, which is read twice and so should be a stored table.  Every
+    language has a band of its own, however few its texts, so a large language
+    never decides about a small one; three texts or fewer are all within
+    theirs.  A text without language has to keep to the lowest band among the
+    languages of its script.
     """
-    n_words, repeated = F.col(f"{into}.n_words"), F.col(f"{into}.n_repeat_words")
+    n_words, repeated, script = F.col(f"{into}.n_words"), F.col(f"{into}.n_repeat_words"), F.col(f"{into}.script")
     failed = (n_words < LEAST_WORDS) | (100 * repeated > MOST_REPEATED_PERCENT * n_words)
     # Rounded, a measure has few different values, so exact quartiles need only their counts.
-    quarters = lambda c: F.percentile(F.round(c, 3), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(c)
-    groups = F.array_compact(F.array(F.concat(F.lit("lang:"), F.col(lang)), F.concat(F.lit("script:"), F.col(f"{into}.script"))))
-    bands = measured.where(~failed).select(F.explode(groups).alias("name"), f"{into}.chars_per_token", f"{into}.entropy") \
-        .groupBy("name").agg(F.count(F.lit(1)).alias("n"), quarters("chars_per_token"), quarters("entropy")) \
-        .where(F.col("n") >= LEAST_TEXTS).collect()  # one row a language or script
-    least = lambda low, middle, high: middle - DEVIATIONS * (high - low) / 1.349  # the quartiles of a normal curve lie 1.349 deviations apart
+    rounded = {c: F.round(F.col(f"{into}.{c}"), 3) for c in ("chars_per_token", "entropy")}
+    quarters = [F.percentile(value, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(c) for c, value in rounded.items()]
+    bands = measured.where(~failed).groupBy(F.col(lang).alias("lang"), F.when(F.col(lang).isNull(), script).alias("unknown")) \
+        .agg(F.count(F.lit(1)).alias("n"), F.mode(script, True).alias("script"), *quarters).collect()  # one row a language or script
 
-    def floor(column: str) -> Column:
-        pairs = [F.lit(x) for row in bands for x in (row["name"], least(*row[column]))]
-        known = F.create_map(*pairs) if pairs else F.lit(None).cast("map<string,double>")
-        return F.coalesce(known[F.concat(F.lit("lang:"), F.col(lang))], known[F.concat(F.lit("script:"), F.col(f"{into}.script"))], F.lit(0.0))
+    def least(n: int, low: float, middle: float, high: float) -> float:
+        deviation = max((high - low) / 1.349, LEAST_DEVIATION * middle)  # the quartiles of a normal curve lie 1.349 deviations apart
+        return middle - DEVIATIONS * (1 + WIDER_FOR_FEW / n) * deviation
 
-    fits = (F.col(f"{into}.chars_per_token") >= floor("chars_per_token")) & (F.col(f"{into}.entropy") >= floor("entropy")) \
+    def floor(column: str) -> Column:
+        languages, scripts = {}, {}
+        for row in bands:
+            lowest = least(row["n"], *row[column])
+            scripts[row["script"]] = min(lowest, scripts.get(row["script"], lowest))
+            if row["lang"] is not None:
+                languages[row["lang"]] = lowest
+        known = lambda floors, name: F.create_map(*[F.lit(x) for pair in floors.items() for x in pair])[name] if floors else F.lit(None)
+        return F.coalesce(known(languages, F.col(lang)), known(scripts, script), F.lit(0.0))
+
+    fits = (rounded["chars_per_token"] >= floor("chars_per_token")) & (rounded["entropy"] >= floor("entropy")) \
         & (F.col(f"{into}.byte_share") <= MOST_BYTE_SHARE)
     return measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & F.coalesce(fits, F.lit(False)))
