@@ -9,7 +9,10 @@ by language or script.
 
 from __future__ import annotations
 
+import functools
 import itertools
+import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,10 +36,12 @@ _LEADS = bytes([*range(0x80), *range(0xC0, 0x100)])
 _BEYOND_LATIN = bytes(range(0xCA, 0x100))
 
 
-#: A text is out of its language's band when its characters per token or its token entropy lie further below
-#: the language's median than this many standard deviations, or when bytes make up more than this share of tokens.
+#: A text is out of its language's band when its characters per token, its token entropy or the share of its tokens
+#: that aren't bytes lie further below the language's median than this many standard deviations.
 DEVIATIONS = 5.0
-MOST_BYTE_SHARE = 0.5
+#: Most texts of a well covered language have no byte tokens at all, so their deviation says nothing about a text with
+#: some emoji or foreign names.  The share of other tokens may therefore always fall to this part of its median.
+COVERED_PART = 0.5
 #: The quartiles of few texts are uncertain, so a band is wider by this number over the number of its texts.
 WIDER_FOR_FEW = 10.0
 #: A deviation counts as this share of the median at least, since copies of a text don't deviate at all.
@@ -91,6 +96,15 @@ def repeated_words(numbers: np.ndarray) -> int:
     return int(covered.sum())
 
 
+def script_of(letters: bytes) -> str:
+    """The script of most letters beyond Latin, by the first word of their Unicode names."""
+    scripts: Counter[str] = Counter()
+    for letter, n in Counter(letters.decode("utf-8", "replace")).items():
+        if letter >= "\u0280" and letter.isalpha():
+            scripts[unicodedata.name(letter, "other").split()[0].lower()] += n
+    return max(scripts, key=lambda name: (scripts[name], name), default="other")
+
+
 def measures(text: bytes, found: list[bytes], vocabulary: Vocabulary) -> tuple:
     """(n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, chars_per_token, byte_share, entropy, script).
 
@@ -109,7 +123,7 @@ def measures(text: bytes, found: list[bytes], vocabulary: Vocabulary) -> tuple:
     return (len(found), n_chars, len(text) - len(text.translate(None, SYMBOLS)), len(lines) - len(set(lines)),
             repeated_words(numbers), n_chars / max(1, len(tokens)),
             float(counts[vocabulary.is_byte[:len(counts)]].sum()) / max(1, len(tokens)),
-            float(-(used * np.log2(used)).sum()), "other" if 2 * foreign > n_chars else "latin")
+            float(-(used * np.log2(used)).sum()), script_of(letters) if 2 * foreign > n_chars else "latin")
 
 
 def measure_all(texts: list[bytes | None], vocabulary: Vocabulary) -> list[tuple]:
@@ -169,7 +183,8 @@ def judge(measured: DataFrame, lang: str = "lang", into: str = "quality") -> Dat
     n_words, repeated, script = F.col(f"{into}.n_words"), F.col(f"{into}.n_repeat_words"), F.col(f"{into}.script")
     failed = (n_words < LEAST_WORDS) | (100 * repeated > MOST_REPEATED_PERCENT * n_words)
     # Rounded, a measure has few different values, so exact quartiles need only their counts.
-    rounded = {c: F.round(F.col(f"{into}.{c}"), 3) for c in ("chars_per_token", "entropy")}
+    fitting = {"chars_per_token": F.col(f"{into}.chars_per_token"), "entropy": F.col(f"{into}.entropy"), "covered": 1 - F.col(f"{into}.byte_share")}
+    rounded = {c: F.round(value, 3) for c, value in fitting.items()}
     quarters = [F.percentile(value, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(c) for c, value in rounded.items()]
     bands = measured.where(~failed).groupBy(F.col(lang).alias("lang"), F.when(F.col(lang).isNull(), script).alias("unknown")) \
         .agg(F.count(F.lit(1)).alias("n"), F.mode(script, True).alias("script"), *quarters).collect()  # one row a language or script
@@ -182,12 +197,13 @@ def judge(measured: DataFrame, lang: str = "lang", into: str = "quality") -> Dat
         languages, scripts = {}, {}
         for row in bands:
             lowest = least(row["n"], *row[column])
+            if column == "covered":
+                lowest = min(lowest, COVERED_PART * row[column][1])
             scripts[row["script"]] = min(lowest, scripts.get(row["script"], lowest))
             if row["lang"] is not None:
                 languages[row["lang"]] = lowest
         known = lambda floors, name: F.create_map(*[F.lit(x) for pair in floors.items() for x in pair])[name] if floors else F.lit(None)
         return F.coalesce(known(languages, F.col(lang)), known(scripts, script), F.lit(0.0))
 
-    fits = (rounded["chars_per_token"] >= floor("chars_per_token")) & (rounded["entropy"] >= floor("entropy")) \
-        & (F.col(f"{into}.byte_share") <= MOST_BYTE_SHARE)
+    fits = functools.reduce(Column.__and__, [value >= floor(c) for c, value in rounded.items()])
     return measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & F.coalesce(fits, F.lit(False)))
