@@ -38,9 +38,15 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+# A key reaches to its END line.  Where that is missing, it reaches over the encryption headers and the long runs of
+# base64 that follow, and over a shorter last line.  Possessive repeats need no stack, however long the key.
+_TO_END = r"(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+_HEADERS = r"(?:[\s\\nr]*+(?:Proc-Type|DEK-Info): [^\s\\]++)*+"
+_LONG_RUNS = r"""(?:[\s\\"'>]*+[A-Za-z0-9+/=]{20,}+)*+"""
+_LAST_LINE = r"""(?:["']?[ \t\r]*+\n[ \t"'>]*+[A-Za-z0-9+/=]++(?=["']?[ \t\r]*+(?![^\n])))?"""
 #: Further published token formats.
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", f"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:{_TO_END}|{_HEADERS}{_LONG_RUNS}{_LAST_LINE})"),
     Rule("github", r"gh[ps]_[A-Za-z0-9]{36,}"),
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
 )
