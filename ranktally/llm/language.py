@@ -21,6 +21,7 @@ from ..session import ship_package
 from .batches import text_pieces
 
 SAMPLE_TEXTS = 400
+LEAST_PARTS = 50
 DICTIONARY_BYTES = 100 << 10
 LEVEL = 5
 BLOCK_BYTES = 2000
@@ -40,24 +41,26 @@ def learn(df: DataFrame, text: str = "text", lang: str = "lang", sample_texts: i
     """(language, dictionary) pairs from labelled rows, the most frequent language first.
 
     At most ``sample_texts`` different texts a language are used, picked by a
-    hash, so equal input gives equal dictionaries.  Of each at most
-    ``DICTIONARY_BYTES`` characters are used.  Rows without text or language
-    teach nothing.
+    hash, so equal input gives equal dictionaries.  None fills more than one of
+    ``LEAST_PARTS`` parts of a dictionary, or its equal part where a language
+    has fewer texts.  Rows without text or language teach nothing.
     """
     rows = df.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()  # one row a language
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    counts = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("count"), F.approx_count_distinct("hash").alias("different")) \
+        .orderBy(F.desc("count"), "lang").collect()  # one row a language
     if not counts:
         return []
-    share = F.create_map(*[F.lit(x) for row in counts for x in (row["lang"], min(1.0, 3 * sample_texts / row["count"]))])
-    picked = rows.withColumn("hash", F.xxhash64("text")) \
-        .where(F.pmod("hash", F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000) \
+    share = F.create_map(*[F.lit(x) for row in counts for x in (row["lang"], min(1.0, 3 * sample_texts / row["different"]))])
+    picked = rows.where(F.pmod("hash", F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000) \
         .groupBy("lang", "hash").agg(F.first(F.substring("text", 1, DICTIONARY_BYTES)).alias("text")) \
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("hash"))) \
         .where(F.col("place") <= sample_texts).collect()
     texts: dict[str, list] = {row["lang"]: [] for row in counts}
     for row in sorted(picked, key=lambda row: row["place"]):
         texts[row["lang"]].append(plain(row["text"].encode()))
-    return [(name, b" ".join(found)[:DICTIONARY_BYTES]) for name, found in texts.items()]
+    part = lambda found: DICTIONARY_BYTES // max(1, min(len(found), LEAST_PARTS))
+    return [(name, b" ".join(t[:part(found)] for t in found)[:DICTIONARY_BYTES]) for name, found in texts.items()]
 
 
 @functools.lru_cache(maxsize=4)
