@@ -82,7 +82,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 10) -> DataFrame:
     condition ``is_query`` holds are queries and are compared with all rows of
     other ids.  Fewer rows than ``k`` are all returned; ties go to the smaller
     id.  Rows without id or vector, with a null component, or whose vector
-    isn't as long as the longest, take no part.  Rows that share an id are all
+    isn't of the most frequent length, take no part.  Rows that share an id are all
     candidates, and one of them is the query.
 
     Queries are taken in blocks of about ``QUERY_BLOCK``, each of which is
@@ -93,7 +93,8 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 10) -> DataFrame:
     usable = vectors.select(F.col("id").cast("long").alias("id"), F.col("vector").cast("array<long>").alias("vector")) \
         .where("id is not null and size(vector) > 0 and forall(vector, x -> x is not null)")
     usable = materialize(usable)
-    width = usable.agg(F.max(F.size("vector"))).first()[0] or 0
+    widths = usable.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), F.desc("width"))
+    width = (widths.first() or [0])[0]
     usable = usable.where(F.size("vector") == width)
     queries = usable.where(is_query).dropDuplicates(["id"])
     blocks = -(-queries.count() // QUERY_BLOCK)

@@ -94,6 +94,11 @@ def test_nearest_equals_a_full_search(spark, monkeypatch, scale):
     assert got == expected
 
 
+def test_one_longer_vector_removes_no_other(spark):
+    df = spark.createDataFrame([(0, [1, 2]), (1, [3, 4]), (2, [1, 1]), (3, [9, 9, 9]), (4, [9])], "id long, vector array<long>")
+    assert [tuple(r) for r in topk.nearest(df, "id in (0, 3)").orderBy("rank").collect()] == [(0, 1, 1, 11), (0, 2, 2, 3)]
+
+
 def test_nearest_with_few_rows(spark):
     df = spark.createDataFrame([(0, [1, 2]), (1, [3, 4]), (2, [-1, 0])], "id long, vector array<long>")
     assert [tuple(r) for r in topk.nearest(df, "id = 0").orderBy("rank").collect()] == [(0, 1, 1, 11), (0, 2, 2, -1)]
