@@ -6,13 +6,14 @@ vocabularies are read from the folder in the environment variable TOKENIZER_DIR.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize, shared_dir
-from . import byte_bpe, language, mixing, quality, repeats, secrets, simhash, topk, warc
+from . import byte_bpe, language, mixing, quality, repeats, resampling, secrets, simhash, topk, vectorcodes, warc
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,14 +91,36 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(listed(base), 256).alias("base_sha256"), listed("secrets").alias("spans"))
 
 
+def whole_numbers(embeddings: DataFrame, factor: int) -> DataFrame:
+    """Embeddings without null or non-finite components, their components multiplied by ``factor`` and floored."""
+    sound = F.expr("forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
+    return embeddings.where(sound).withColumn("embedding", F.transform("embedding", lambda x: F.floor(x.cast("double") * factor)))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten vectors with the highest inner product for every hundredth vector."""
-    sound = F.expr("forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
-    vectors = table(spark, folder, "embeddings").where(sound) \
-        .select(F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"))
+    vectors = whole_numbers(table(spark, folder, "embeddings"), 1024).select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     return topk.nearest(vectors, "id % 100 = 0").select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
 
 
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as eight codes of 16 entries, its error, and the error of all vectors with its label."""
+    coded, books = vectorcodes.compress(whole_numbers(table(spark, folder, "embeddings"), 4096), parts=8, entries=16, rounds=6,
+                                        key="vec_id", vector="embedding")
+    digits = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    errors = materialize(coded.select("vec_id", "label", digits.alias("code"), F.aggregate("errors", F.lit(0).cast("long"), lambda a, b: a + b).alias("error")))
+    # Stored, so that Spark can split a label with many vectors.
+    by_label = materialize(errors.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return errors.join(by_label, F.col("label").eqNullSafe(F.col("same"))) \
+        .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def benchmark_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the texts of ``benchmark``."""
+    return resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"), percent=10, longest=1, seed=2024)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of each document's words and lines, its tokenizer fertility, and whether it is kept."""
     documents = table(spark, folder, "documents").select("doc_id", "lang", "text")
