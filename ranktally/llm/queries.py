@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize, shared_dir
-from . import byte_bpe, language, mixing, quality, repeats, resampling, secrets, simhash, topk, vectorcodes, warc
+from . import byte_bpe, copies, language, mixing, quality, repeats, resampling, secrets, simhash, topk, vectorcodes, warc
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,6 +45,12 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.remove_repeats(table(spark, folder, "documents"), window=35).drop("kept")
 
 
+def copies_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without all strings of 200 bytes that occur more than once."""
+    cut = copies.remove_copies(table(spark, folder, "documents"), window=200, keep_first=False)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def held_out(doc_id: Column) -> Column:
     """A quarter of the documents, set aside to measure how well languages are told apart."""
     return F.crc32(doc_id.cast("string")) % 4 == 2
