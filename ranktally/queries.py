@@ -428,3 +428,26 @@ def catalogue_audit(spark: SparkSession, folder: str) -> DataFrame:
     store = output_store(spark, folder)
     store.write("catalogue_faults", catalogue_faults(p.catalogue, p.taxonomy, p.spelling_totals))
     return store.read("catalogue_faults")
+
+
+# --- members and readers ----------------------------------------------------------
+
+def album_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten albums for each member that they don't list, learned from all members' lists.
+
+    Of members with five albums or more, the album they picked last is kept
+    from the job, so that the share of members who are recommended it shows
+    how good the recommendations are.
+    """
+    from .plans import recommend
+    from .session import materialize
+    from .sources.tables import read_table
+    albums = Poll.read(spark, folder).stored_albums
+    listed = materialize(recommend.listed_albums(read_table(spark, folder, "member_lists"), albums))
+    return recommend.recommend(listed, recommend.hide_last(listed).where("not hidden"), albums)
+
+
+def anonymised_release(spark: SparkSession, folder: str) -> DataFrame:
+    """The current ballots with stand-ins for voter names, saved as a release of its own."""
+    from .plans.release import publish
+    return publish(Poll.read(spark, folder).current_of("username", *B.PICK_COLUMNS), output_store(spark, folder))
