@@ -451,3 +451,44 @@ def anonymised_release(spark: SparkSession, folder: str) -> DataFrame:
     """The current ballots with stand-ins for voter names, saved as a release of its own."""
     from .plans.release import publish
     return publish(Poll.read(spark, folder).current_of("username", *B.PICK_COLUMNS), output_store(spark, folder))
+
+
+# --- voters and curators: who changed, copied or misspelt what ----------------------
+
+def ballot_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pick that was added, dropped or moved between one version of a ballot and the next."""
+    from .plans.versions import ballot_edits as edits
+    return edits(Poll.read(spark, folder).ballots)
+
+
+def voters_in_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Different voters in every span of days, from saved daily summaries."""
+    from .plans.turnout import save_and_answer
+    return save_and_answer(Poll.read(spark, folder).ballots, output_store(spark, folder))
+
+
+def misspelt_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Filed spellings one or two letters away from each spelling that needs curation."""
+    from .plans.misspelling import misspelt_entries as misspelt
+    p = Poll.read(spark, folder)
+    return misspelt(C.needing_curation(p.votes, p.catalogue), p.catalogue)
+
+
+def similar_ballots(spark: SparkSession, folder: str) -> DataFrame:
+    """All pairs of ballots that name largely the same albums."""
+    from .plans.likeness import similar_ballots as similar
+    return similar(Poll.read(spark, folder).entries_full)
+
+
+def rank_when_voted(spark: SparkSession, folder: str) -> DataFrame:
+    """For each vote, its album's rank and votes on the evening before."""
+    from .plans.history import rank_when_voted as standing
+    p = Poll.read(spark, folder)
+    return standing(p.current, p.stored_albums, p.rule)
+
+
+def rank_certainty(spark: SparkSession, folder: str) -> DataFrame:
+    """The range in which each album's rank would fall if the poll were held again."""
+    from .plans.certainty import rank_ranges
+    p = Poll.read(spark, folder)
+    return rank_ranges(p.votes, p.stored_albums, p.album_stats)
