@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.scoring import share
+from ..session import respread
 
 
 def share_of_total(df: DataFrame, column: str, name: str) -> DataFrame:
@@ -24,12 +25,12 @@ def share_within(df: DataFrame, column: str, group_by: Sequence[str], name: str)
     """``100 * column / sum(column)`` within each group; null when that sum is null or 0.
 
     Group sums are aggregated with map-side combining and joined back, so a hot
-    group is pre-summed before any shuffle and the join-back is split by
-    adaptive skew handling instead of landing in one window task.
+    group is pre-summed before any shuffle, and the join-back splits it over
+    tasks (see :func:`~ranktally.session.respread`).
     """
     keys = list(group_by)
     sums = df.groupBy(*keys).agg(F.sum(column).alias("_group_sum")) \
         .select(*[F.col(k).alias(f"_gk{i}") for i, k in enumerate(keys)], "_group_sum")
-    joined = df.join(sums, [df[k].eqNullSafe(F.col(f"_gk{i}")) for i, k in enumerate(keys)], "left")
+    joined = df.join(respread(sums), [df[k].eqNullSafe(F.col(f"_gk{i}")) for i, k in enumerate(keys)], "left")
     return joined.select(*[df[c] for c in df.columns],
                          share(df[column], F.col("_group_sum")).alias(name))

@@ -8,11 +8,13 @@ and stay inside Spark's code generation.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from ..session import ship_package
 
@@ -67,3 +69,16 @@ def apply_column_function(df: DataFrame, name: str, columns: list[str] | None =
     if reduce:
         return df.agg(*[fn(F.col(c)).alias(c) for c in columns])
     return df.select(*[fn(F.col(c)).alias(c) if c in columns else F.col(c) for c in df.columns])
+
+
+def reduce_columns(df: DataFrame, name: str, columns: list[str] | None = None) -> DataFrame:
+    """(column_name, value): the one value that a registered function makes of each column, by default of all number columns.
+
+    The function gets a table with the column's values, as doubles, called
+    ``value``, and returns a table with one row and column.  It may aggregate,
+    rank or join them with Spark as it needs; no column has to fit one task.
+    """
+    fn = lookup(name)
+    columns = columns or [f.name for f in df.schema if isinstance(f.dataType, NumericType)]
+    parts = [fn(df.select(F.col(c).cast("double").alias("value"))).toDF("value").select(F.lit(c).alias("column_name"), F.col("value").cast("double")) for c in columns]
+    return functools.reduce(DataFrame.unionByName, parts)

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.scoring import ScoreRule
-from ..session import materialize
+from ..session import materialize, respread
 from ..sources.schemas import POLL_SCHEMAS
 from ..sources.tables import read_table
 from . import ballots as B
@@ -82,14 +82,17 @@ class Poll:
 
     @cached_property
     def stored_albums(self) -> DataFrame:
-        """``albums``, stored.  Spark splits a hot spelling's votes in a join only
-        when the other side isn't aggregated on the join key in the same plan."""
+        """``albums``, stored for queries that read them several times."""
         return materialize(self.albums)
 
+    def _stored_or(self, name: str, plan: DataFrame) -> DataFrame:
+        """The stored table ``name`` if a query has made it, else ``plan``: storing pays only for what is read twice."""
+        return self.__dict__.get(name, plan)
+
     # leaderboard ---------------------------------------------------------
     @cached_property
     def entries_full(self) -> DataFrame:
-        return L.entries_full(self.votes, self.stored_albums)
+        return L.entries_full(self.votes, respread(self._stored_or("stored_albums", self.albums)))
 
     @cached_property
     def spelling_totals(self) -> DataFrame:
@@ -99,7 +102,8 @@ class Poll:
     @cached_property
     def album_rows(self) -> DataFrame:
         """Album statistics before ranks, stored once: they feed four ranks and three summaries."""
-        return materialize(L.album_rows(self.spelling_totals, self.stored_albums, self.rule))
+        totals = self._stored_or("spelling_totals", L.spelling_totals(self.votes))
+        return materialize(L.album_rows(totals, self._stored_or("stored_albums", self.albums), self.rule))
 
     @cached_property
     def genre_stats(self) -> DataFrame:
@@ -130,7 +134,8 @@ class Poll:
     @cached_property
     def albums_by_spelling(self) -> DataFrame:
         """Spellings with their albums' measures, stored: the threshold, the ranks and the votes read them."""
-        return materialize(V.albums_by_spelling(self.stored_albums, self.album_measures))
+        albums, _ = self.stored_albums, self.spelling_totals  # the album rows below read both again
+        return materialize(V.albums_by_spelling(albums, self.album_measures))
 
     @cached_property
     def popularity_threshold(self) -> DataFrame:
@@ -146,7 +151,7 @@ class Poll:
 
     @cached_property
     def user_stats_by_family(self) -> DataFrame:
-        return V.user_stats_by_family(self.entries_final)
+        return V.user_stats_by_family(self.popular_votes)
 
     @property
     def edgelord_ranking(self) -> DataFrame:

@@ -2,9 +2,9 @@
 
 The tables are stacked into one long frame of (key, table, row as JSON),
 grouped by key with ``applyInPandas`` and written from the executors, so no
-report passes through the driver.  A key whose rows would exceed a sheet's
-limit is split into numbered parts, cut by row number, so no sheet exceeds the
-limit and no row is dropped.  Each file is written under a
+report passes through the driver.  A key with many rows is split into
+numbered parts, cut by row number, so every file fits a task's memory and no
+row is dropped.  Each file is written under a
 temporary name and moved into place, so a report is either whole or absent.
 """
 
@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from ..operators.ranking import add_rank
 from ..session import materialize, resolved, ship_package
-from ..sources.workbook import MAX_ROWS, encode_workbook
+from ..sources.workbook import encode_workbook
 
+#: Rows of each table in one file: a task builds a file in memory.
+ROWS_A_PART = 100_000
 REPORT_SCHEMA = "report_key string, part int, path string, rows long, bytes long"
 
 
@@ -29,7 +31,7 @@ def _safe(name: str) -> str:
 
 
 def export_reports(tables: dict[str, DataFrame], key: str, target: str, prefix: str = "report",
-                   max_rows: int = MAX_ROWS - 1) -> DataFrame:
+                   max_rows: int = ROWS_A_PART) -> DataFrame:
     """Write one workbook per value of ``key`` with one sheet per table; returns what was written.
 
     The files land in a new ``export-<id>`` folder under ``target``.

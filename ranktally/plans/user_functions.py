@@ -10,10 +10,12 @@ several rows per row, ``without_signs`` a column function, and
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.ranking import value_ranks
 from ..operators.shares import share_within
 from ..operators.udf import apply_row_function, register
 from ..sources.schemas import PICK_COLUMNS
@@ -26,8 +28,8 @@ def ballot_shape(batch: pd.DataFrame) -> pd.DataFrame:
     picks = batch[list(PICK_COLUMNS)]
     filled = picks.notna().sum(axis=1)
     blank = picks.apply(lambda col: col.notna() & col.fillna("x").str.strip(" ").eq("")).sum(axis=1)
-    slugs = picks.apply(lambda col: col.str.lower().str.strip(" "))
-    repeated = slugs.apply(lambda row: int(row.dropna().duplicated().sum()), axis=1)
+    slugs = [picks[c].str.lower().str.strip(" ") for c in picks]
+    repeated = sum(np.logical_or.reduce([(slug == earlier) & slug.notna() for earlier in slugs[:i]]).astype("int32") for i, slug in enumerate(slugs) if i)
     longest = picks.apply(lambda col: col.str.len().astype("float64")).max(axis=1).fillna(0.0)
     return pd.DataFrame({"response_id": batch["response_id"], "filled": filled.astype("int32"),
                          "blank": blank.astype("int32"), "repeated": repeated.astype("int32"),
@@ -56,5 +58,19 @@ def voter_share(df: DataFrame, column: str = "score") -> DataFrame:
     return share_within(df, column, ["username"], "voter_share")
 
 
+@register("gini")
+def gini(values: DataFrame) -> DataFrame:
+    """How unevenly the rows share a column's sum: 0 if all have the same, near 1 if one has all.
+
+    In rising order, the i-th of n values is larger than i - 1 others and
+    smaller than n - i, which gives the sum of all differences without pairs.
+    Equal values are one row with their number.
+    """
+    counted = value_ranks(values, "value", ascending=True)
+    n = values.agg(F.count("value")).scalar()
+    total = F.col("value") * F.col("_mult")
+    return counted.agg(F.try_divide(F.sum(total * (2 * F.col("_min") + F.col("_mult") - n - 2)), F.max(n) * F.sum(total)))
+
+
 def ballot_shapes(current: DataFrame) -> DataFrame:
     return apply_row_function(current.select("response_id", *PICK_COLUMNS), "ballot_shape", BALLOT_SHAPE_SCHEMA)

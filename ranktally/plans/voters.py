@@ -53,16 +53,23 @@ def _zero(c):
     return F.coalesce(c, F.lit(0.0))
 
 
-def user_stats_by_family(final: DataFrame) -> DataFrame:
-    """Taste profile per (voter, family)."""
-    return final.where(F.col("family").isNotNull()).groupBy("username", "family").agg(
+def user_stats_by_family(popular: DataFrame) -> DataFrame:
+    """Taste profile per (voter, family).
+
+    ``weight`` is the share of the voter's summed album totals.  It is taken of
+    the families' sums, so a name that many voters share is a row a family.
+    """
+    per_family = popular.groupBy("username", "family").agg(
+        F.sum("total_score").alias("_album_totals"),
         _zero(F.sum("score")).alias("total_score"),
-        _zero(F.sum("score_weight")).alias("weight"),
         F.count(F.lit(1)).cast("long").alias("nb_votes"),
         F.min("position").cast("long").alias("highest_place"),
         F.max("position").cast("long").alias("lowest_place"),
         _zero(F.sum("pop_score")).alias("total_popularity"),
         _zero(F.avg("edgyness")).alias("avg_edgyness"))
+    return share_within(per_family, "_album_totals", ["username"], "weight").where(F.col("family").isNotNull()) \
+        .select("username", "family", "total_score", _zero(F.col("weight")).alias("weight"), "nb_votes", "highest_place", "lowest_place",
+                "total_popularity", "avg_edgyness")
 
 
 def edgelord_ranking(final: DataFrame) -> DataFrame:

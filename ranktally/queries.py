@@ -151,7 +151,7 @@ def leaderboard_history(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative leaderboard at the end of every poll day."""
     from .plans.history import leaderboard_history as history
     p = Poll.read(spark, folder)
-    return history(p.current, p.stored_albums, p.rule)
+    return history(p.current, p.albums, p.rule)
 
 
 # --- voters -------------------------------------------------------------------
@@ -364,7 +364,7 @@ def album_momentum(spark: SparkSession, folder: str) -> DataFrame:
     """Late risers: each album's vote rate in the poll's last seven days against its earlier rate."""
     from .plans.history import album_momentum as momentum
     p = Poll.read(spark, folder)
-    return momentum(p.current, p.stored_albums, p.rule)
+    return momentum(p.current, p.albums, p.rule)
 
 
 def voter_consensus(spark: SparkSession, folder: str) -> DataFrame:
@@ -492,3 +492,12 @@ def rank_certainty(spark: SparkSession, folder: str) -> DataFrame:
     from .plans.certainty import rank_ranges
     p = Poll.read(spark, folder)
     return rank_ranges(p.votes, p.stored_albums, p.album_stats)
+
+
+def column_user_aggregate(spark: SparkSession, folder: str) -> DataFrame:
+    """How unevenly the leaderboard's albums share each number column, by a registered function of whole columns."""
+    from .operators.udf import reduce_columns
+    from .plans import user_functions as registered
+    from .session import materialize
+    stats = materialize(Poll.read(spark, folder).album_stats.select(*L.ALBUM_STATS_COLUMNS))
+    return reduce_columns(stats, registered.gini.__name__)

@@ -88,6 +88,17 @@ def materialize(df):
     return spark.read.parquet(path)
 
 
+def respread(df):
+    """Deal the rows of an aggregated table out anew, so that a join on its key splits hot keys of the other side.
+
+    Spark splits a hot key only where both sides of a join are shuffled for the
+    join itself.  A table that was grouped by the key already lies right and
+    isn't, unless it is dealt out in between.  It has one row per key, so this
+    costs little.
+    """
+    return df.repartition(shuffle_partitions(df.sparkSession))
+
+
 _SHIPPED: set[int] = set()
 
 

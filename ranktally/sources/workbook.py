@@ -10,9 +10,11 @@ and parses each file in its own task, emitting one row per sheet row.
 from __future__ import annotations
 
 import io
+import itertools
 import re
 import zipfile
 from collections.abc import Iterator
+from typing import IO
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
@@ -27,6 +29,7 @@ NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
       "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
 MAX_ROWS = 1_048_576  # rows per sheet allowed by the format
+ROWS_AT_ONCE = 10_000
 
 _CONTENT_TYPES = ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
                   '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
@@ -105,8 +108,31 @@ def _text(el) -> str:
     return "".join(t.text or "" for t in el.iter(f"{{{NS['m']}}}t"))
 
 
-def decode_workbook(data: bytes) -> dict[str, list[list[str | None]]]:
-    """Every sheet of a workbook as rows of cell text (None for empty cells)."""
+def _sheet_rows(part: IO[bytes], shared: list[str]) -> Iterator[list[str | None]]:
+    """Rows of cell text, one by one as the sheet is read."""
+    for _, row in ET.iterparse(part):
+        if row.tag != f"{{{NS['m']}}}row":
+            continue
+        cells: dict[int, str | None] = {}
+        for c in row.findall("m:c", NS):
+            kind, v = c.get("t"), c.find("m:v", NS)
+            if kind == "inlineStr":
+                value = _text(c)
+            elif v is None:
+                value = None
+            elif kind == "s":
+                value = shared[int(v.text)]
+            elif kind == "b":
+                value = "true" if v.text == "1" else "false"
+            else:
+                value = v.text
+            cells[_column_index(c.get("r"))] = value
+        row.clear()
+        yield [cells.get(i) for i in range(max(cells) + 1 if cells else 0)]
+
+
+def workbook_rows(data: bytes) -> Iterator[tuple[str, Iterator[list[str | None]]]]:
+    """Each sheet's name and rows; the rows of one have to be taken before the next sheet."""
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         files = set(z.namelist())
         shared = []
@@ -116,41 +142,25 @@ def decode_workbook(data: bytes) -> dict[str, list[list[str | None]]]:
         rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
         targets = {r.get("Id"): r.get("Target") for r in rels.findall("rel:Relationship", NS)}
         book = ET.fromstring(z.read("xl/workbook.xml"))
-        out = {}
         for sheet in book.find("m:sheets", NS).findall("m:sheet", NS):
             target = targets[sheet.get(f"{{{NS['r']}}}id")].lstrip("/")
-            path = target if target.startswith("xl/") else f"xl/{target}"
-            root = ET.fromstring(z.read(path))
-            rows = []
-            for row in root.iter(f"{{{NS['m']}}}row"):
-                cells: dict[int, str | None] = {}
-                for c in row.findall("m:c", NS):
-                    kind, v = c.get("t"), c.find("m:v", NS)
-                    if kind == "inlineStr":
-                        value = _text(c)
-                    elif v is None:
-                        value = None
-                    elif kind == "s":
-                        value = shared[int(v.text)]
-                    elif kind == "b":
-                        value = "true" if v.text == "1" else "false"
-                    else:
-                        value = v.text
-                    cells[_column_index(c.get("r"))] = value
-                width = max(cells) + 1 if cells else 0
-                rows.append([cells.get(i) for i in range(width)])
-            out[sheet.get("name")] = rows
-        return out
+            with z.open(target if target.startswith("xl/") else f"xl/{target}") as part:
+                yield sheet.get("name"), _sheet_rows(part, shared)
+
+
+def decode_workbook(data: bytes) -> dict[str, list[list[str | None]]]:
+    """Every sheet of a workbook as rows of cell text (None for empty cells)."""
+    return {name: list(rows) for name, rows in workbook_rows(data)}
 
 
 def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             workbook = path.rsplit("/", 1)[-1].rsplit(".", 1)[0]
-            out = [(workbook, s, sheet, i, row)
-                   for s, (sheet, rows) in enumerate(decode_workbook(bytes(content)).items())
-                   for i, row in enumerate(rows)]
-            yield pd.DataFrame(out, columns=["workbook", "sheet_index", "sheet", "row", "cells"])
+            for s, (sheet, rows) in enumerate(workbook_rows(bytes(content))):
+                numbered = enumerate(rows)
+                while some := list(itertools.islice(numbered, ROWS_AT_ONCE)):
+                    yield pd.DataFrame([(workbook, s, sheet, i, row) for i, row in some], columns=["workbook", "sheet_index", "sheet", "row", "cells"])
 
 
 def read_workbooks(spark: SparkSession, path: str) -> DataFrame:

@@ -45,3 +45,19 @@ def test_csv_keeps_spaces_and_flags_bad_lines(spark, tmp_path):
     rows = read_csv(spark, str(path), schema).orderBy("id").collect()
     assert [(r.id, r.name) for r in rows if r.id is not None] == [(1, " padded "), (2, None)]
     assert [r._corrupt_record for r in rows if r.id is None] == ["x,bad"]
+
+
+def test_csv_files_are_cut_unless_a_value_has_a_line_break(spark, tmp_path):
+    schema = StructType([StructField("id", LongType()), StructField("name", StringType())])
+    flat, broken = tmp_path / "flat.csv", tmp_path / "broken.csv"
+    flat.write_text("id,name\n" + "".join(f'{i},"a ""quoted"" name, {i}"\n' for i in range(3000)))
+    broken.write_text('id,name\n1,"two\nlines"\n2,one\n')
+    assert [tuple(r) for r in read_csv(spark, str(broken), schema, strict=True).collect()] == [(1, "two\nlines"), (2, "one")]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        rows = read_csv(spark, str(flat), schema, strict=True)
+        assert rows.rdd.getNumPartitions() > 3
+        assert sorted(tuple(r) for r in rows.collect()) == [(i, f'a "quoted" name, {i}') for i in range(3000)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
