@@ -28,6 +28,8 @@ from ..session import materialize, ship_package
 from .batches import PIECE_BYTES, text_pieces
 
 ANCHOR_WORDS = 12
+#: Sums modulo 2**64 can be equal for different sequences of a thousand values or more, so longer words get a hash of their own.
+LONGEST_SUMMED = 256
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -76,6 +78,8 @@ class Edges:
         self.word_ends = np.searchsorted(starts, closing)  # of each text
         text_of = np.repeat(np.arange(len(texts)), np.diff(self.word_ends, prepend=0))
         words = _span_hashes(_BYTE_VALUES[data], starts, ends, _BASE)
+        for i in np.flatnonzero(ends - starts > LONGEST_SUMMED).tolist():
+            words[i] = int.from_bytes(hashlib.blake2b(data[starts[i]:ends[i]], digest_size=8).digest(), "little")
         none = np.zeros(0, np.int64)
         self.at = self.anchor_at = none  # word offset of every edge and of its anchor
         self.hashes = self.anchors = none.view(np.uint64)

@@ -114,3 +114,16 @@ def test_repeated_passages_with_odd_keys(spark):
     found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 50).collect()
     assert sorted((r["doc_id"] or 0, r["n_words"], r["n_removed"]) for r in found) == [(0, 60, 0), (0, 60, 60), (1, 61, 60), (2, 2, 0), (2, 2, 0)]
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_long_words_that_differ_do_not_repeat(spark):
+    """Two words, made up to have equal polynomial sums modulo 2**64 whatever the base: each the other's letters swapped."""
+    word = "a"
+    for _ in range(11):
+        word += word.translate(str.maketrans("ab", "ba"))
+    other = word.translate(str.maketrans("ab", "ba"))
+    rows = [(i, " ".join([*(f"w{n}" for n in range(17)), w, *(f"v{n}" for n in range(17))])) for i, w in enumerate([word, other])]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), window=35).collect()
+    assert [r["n_removed"] for r in got] == [0, 0]
+    again = repeats.remove_repeats(spark.createDataFrame([*rows, (2, rows[0][1])], "doc_id long, text string"), window=35).collect()
+    assert sorted((r["doc_id"], r["n_removed"]) for r in again) == [(0, 35), (1, 0), (2, 35)]
