@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import itertools
+import math
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
@@ -39,12 +40,12 @@ _BEYOND_LATIN = bytes(range(0xCA, 0x100))
 #: A text is out of its language's band when its characters per token, its token entropy or the share of its tokens
 #: that aren't bytes lie further below the language's median than this many standard deviations.  A wider band keeps more
 #: junk, a narrower one loses clean texts: of labelled clean documents this one loses less than 1%.
-DEVIATIONS = 4.0
+DEVIATIONS = 3.9
 #: Most texts of a well covered language have no byte tokens at all, so their deviation says nothing about a text with
 #: some emoji or foreign names.  The share of other tokens may therefore always fall to this part of its median.
 COVERED_PART = 0.5
-#: The quartiles of few texts are uncertain, so a band is wider by this number over the number of its texts.
-WIDER_FOR_FEW = 10.0
+#: A language's own deviation counts by the number of its texts, and that seen across all languages as if it came from this many.
+TEXTS_OF_OTHERS = 20
 #: A deviation counts as this share of the median at least, since copies of a text don't deviate at all.
 LEAST_DEVIATION = 0.01
 
@@ -176,10 +177,12 @@ def judge(measured: DataFrame, lang: str = "lang", into: str = "quality") -> Dat
     three-word windows.  ``kept``: not failed, and within the band of the
     language (see ``DEVIATIONS``).  Bands come from all texts of a language in
     ``measured``, which is read twice and so should be a stored table.  Every
-    language has a band of its own, however few its texts, so a large language
-    never decides about a small one; three texts or fewer are all within
-    theirs.  A text without language has to keep to the lowest band among the
-    languages of its script.
+    language has a band around its own median, however few its texts, so a
+    large language never decides where a small one lies.  How far texts deviate
+    from the median is learnt from all languages as well, since few texts don't
+    tell.  A text without language has to keep to the lowest band among the
+    languages of its script; only where no text of the script has a language do
+    these texts make a band of their own.
     """
     n_words, repeated, script = F.col(f"{into}.n_words"), F.col(f"{into}.n_repeat_words"), F.col(f"{into}.script")
     failed = (n_words < LEAST_WORDS) | (100 * repeated > MOST_REPEATED_PERCENT * n_words)
@@ -190,14 +193,20 @@ def judge(measured: DataFrame, lang: str = "lang", into: str = "quality") -> Dat
     bands = measured.where(~failed).groupBy(F.col(lang).alias("lang"), F.when(F.col(lang).isNull(), script).alias("unknown")) \
         .agg(F.count(F.lit(1)).alias("n"), F.mode(script, True).alias("script"), *quarters).collect()  # one row a language or script
 
-    def least(n: int, low: float, middle: float, high: float) -> float:
-        deviation = max((high - low) / 1.349, LEAST_DEVIATION * middle)  # the quartiles of a normal curve lie 1.349 deviations apart
-        return middle - DEVIATIONS * (1 + WIDER_FOR_FEW / n) * deviation
+    labelled = {row["script"] for row in bands if row["lang"] is not None}
+
+    def deviation(low: float, middle: float, high: float) -> float:
+        return max((high - low) / 1.349, LEAST_DEVIATION * middle)  # the quartiles of a normal curve lie 1.349 deviations apart
 
     def floor(column: str) -> Column:
         languages, scripts = {}, {}
-        for row in bands:
-            lowest = least(row["n"], *row[column])
+        known_bands = [row for row in bands if row["lang"] is not None or row["script"] not in labelled]
+        telling = [row for row in known_bands if row[column][1] > 0]
+        usual = sum(row["n"] * deviation(*row[column]) / row[column][1] for row in telling) / max(1, sum(row["n"] for row in telling))
+        for row in known_bands:
+            n, middle = row["n"], row[column][1]
+            spread = (n * deviation(*row[column]) + TEXTS_OF_OTHERS * usual * middle) / (n + TEXTS_OF_OTHERS)
+            lowest = middle - DEVIATIONS * (1 + 1.2 / math.sqrt(n)) * spread  # median and quartiles of n texts are themselves off by about as much
             if column == "covered":
                 lowest = min(lowest, COVERED_PART * row[column][1])
             scripts[row["script"]] = min(lowest, scripts.get(row["script"], lowest))
