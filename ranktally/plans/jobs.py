@@ -24,6 +24,10 @@ from . import voters as V
 from .poll import Poll
 
 STAGES = ("process_entries", "process_albums", "album_stats", "user_stats")
+#: What a full run saves.
+OUTPUTS = ("user_entries", "entries_deduplicated", "genres_list", "albums_list_dedup",
+           "entries_full", "genre_stats", "family_stats", "country_stats", "album_stats_final",
+           "entries_final", "user_stats", "edgelord_ranking", "user_picks_ranking")
 
 
 def _save(store: OutputStore, outputs: dict[str, DataFrame]) -> None:
@@ -45,8 +49,9 @@ def process_albums(poll: Poll, store: OutputStore) -> DataFrame:
     return store.read("albums_list_dedup")
 
 
-def _input(store: OutputStore, name: str, fallback: DataFrame) -> DataFrame:
-    return store.read(name) if store.saved(name) else fallback
+def _input(store: OutputStore, name: str, poll: Poll, plan: str | None = None) -> DataFrame:
+    """The saved output ``name``, or else the poll's own frame of that name (or ``plan``), which is only then computed."""
+    return store.read(name) if store.saved(name) else getattr(poll, plan or name)
 
 
 def _scored(entries: DataFrame, rule: ScoreRule) -> DataFrame:
@@ -56,8 +61,8 @@ def _scored(entries: DataFrame, rule: ScoreRule) -> DataFrame:
 
 def album_stats(poll: Poll, store: OutputStore) -> DataFrame:
     """Votes matched to albums, the leaderboard and its three category summaries."""
-    votes = _scored(_input(store, "user_entries", poll.user_entries), poll.rule)
-    albums = _input(store, "albums_list_dedup", poll.stored_albums)
+    votes = _scored(_input(store, "user_entries", poll), poll.rule)
+    albums = _input(store, "albums_list_dedup", poll, "stored_albums")
     rows = materialize(L.album_rows(L.spelling_totals(votes), albums, poll.rule))
     genre, family, country = (L.category_stats(rows, c) for c in ("genre", "family", "origin"))
     stats = L.album_stats_final(L.album_measures(rows, family))
@@ -82,9 +87,9 @@ def with_rarity_key(stats: DataFrame) -> DataFrame:
 
 def user_stats(poll: Poll, store: OutputStore) -> DataFrame:
     """Votes enriched with album statistics, then voter profiles and rankings."""
-    votes = _input(store, "user_entries", poll.user_entries)
-    albums = _input(store, "albums_list_dedup", poll.stored_albums)
-    stats = with_rarity_key(_input(store, "album_stats_final", poll.album_stats_final))
+    votes = _input(store, "user_entries", poll)
+    albums = _input(store, "albums_list_dedup", poll, "stored_albums")
+    stats = with_rarity_key(_input(store, "album_stats_final", poll))
     by_spelling = materialize(V.albums_by_spelling(albums, stats))
     counts = votes.groupBy("entry").agg(F.count(F.lit(1)).alias("_n"))
     popular = V.popular_votes(votes, by_spelling, V.popularity_threshold(counts, by_spelling))

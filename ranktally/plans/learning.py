@@ -26,7 +26,7 @@ def spelling_key(col) -> F.Column:
     """A looser key than the entry spelling: case, punctuation and edition suffixes removed.
 
     Apply it to text whose accents were already decomposed and stripped (see
-    :func:`_key`).
+    :func:`add_spelling_key`).
     """
     text = F.regexp_replace(F.lower(col), EDITION_SUFFIX, "")
     text = F.regexp_replace(text, r"[\s\-–—:_/.,!?'\"]+", " ")
@@ -42,7 +42,7 @@ ACCENTED = "".join(ACCENT_GROUPS.values())
 UNACCENTED = "".join(base * len(group) for base, group in ACCENT_GROUPS.items())
 
 
-def _key(df: DataFrame, column: str, out: str) -> DataFrame:
+def add_spelling_key(df: DataFrame, column: str, out: str) -> DataFrame:
     """Add the loose key of ``column``: combining marks dropped and accented letters mapped to base letters."""
     plain = F.translate(F.regexp_replace(F.lower(F.col(column)), r"\p{M}", ""), ACCENTED, UNACCENTED)
     return df.withColumn(out, spelling_key(plain))
@@ -89,10 +89,10 @@ def suggest_albums(spellings: DataFrame, catalogue: DataFrame, threshold: float
     keys, keeping pairs with Jaccard distance below ``threshold`` and the
     closest album per spelling.  Columns: entry, album, method, distance.
     """
-    filed = _key(catalogue.where(F.col("entry").isNotNull()).select("entry", "album"), "entry", "_k") \
-        .unionByName(_key(catalogue.select(F.col("album").alias("entry"), "album"), "entry", "_k")) \
+    filed = add_spelling_key(catalogue.where(F.col("entry").isNotNull()).select("entry", "album"), "entry", "_k") \
+        .unionByName(add_spelling_key(catalogue.select(F.col("album").alias("entry"), "album"), "entry", "_k")) \
         .select("_k", "album").distinct()
-    wanted = _key(spellings.select("entry").distinct(), "entry", "_k")
+    wanted = add_spelling_key(spellings.select("entry").distinct(), "entry", "_k")
     exact = wanted.join(filed, "_k").groupBy("entry").agg(F.min("album").alias("album")) \
         .select("entry", "album", F.lit("key").alias("method"), F.lit(0.0).alias("distance"))
     rest = wanted.join(exact.select("entry"), "entry", "left_anti")

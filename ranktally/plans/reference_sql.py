@@ -2,7 +2,8 @@
 
 Each ``sql/<name>.sql`` is the final SELECT of one query; ``sql/common.sql``
 defines the shared intermediate tables as CTEs over the raw tables
-``ballots``, ``album_catalogue`` and ``genre_families``.  They run on any
+``ballots``, ``album_catalogue`` and ``genre_families``; what members list is in
+``member_lists``.  They run on any
 engine with DuckDB's SQL dialect and serve as an independent statement of
 the results, not as an execution path.
 """

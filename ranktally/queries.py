@@ -453,6 +453,17 @@ def anonymised_release(spark: SparkSession, folder: str) -> DataFrame:
     return publish(Poll.read(spark, folder).current_of("username", *B.PICK_COLUMNS), output_store(spark, folder))
 
 
+def representative_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """The leaderboard if voters had the tastes of the whole community, as members' lists show them; saved by name."""
+    from .plans.representative import representative_leaderboard as weighed
+    from .sources.tables import read_table
+    p = Poll.read(spark, folder)
+    albums, store = p.stored_albums, output_store(spark, folder)
+    lists = read_table(spark, folder, "member_lists")
+    store.write("representative_leaderboard", weighed(p.entries_full, p.album_stats, p.user_stats_by_family, lists, albums, p.rule))
+    return store.read("representative_leaderboard")
+
+
 # --- voters and curators: who changed, copied or misspelt what ----------------------
 
 def ballot_edits(spark: SparkSession, folder: str) -> DataFrame:
@@ -501,3 +512,11 @@ def column_user_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     from .session import materialize
     stats = materialize(Poll.read(spark, folder).album_stats.select(*L.ALBUM_STATS_COLUMNS))
     return reduce_columns(stats, registered.gini.__name__)
+
+
+def catalogue_draft(spark: SparkSession, folder: str) -> DataFrame:
+    """All voted spellings grouped into albums without the curated list, as a first draft of one; saved by name."""
+    from .plans.draft import draft_albums
+    store = output_store(spark, folder)
+    store.write("catalogue_draft", draft_albums(Poll.read(spark, folder).votes))
+    return store.read("catalogue_draft")

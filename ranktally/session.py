@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -70,6 +72,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 _RUN = uuid.uuid4().hex[:12]
 _COUNTER = itertools.count()
+_STORED: list[str] = []
 
 
 def materialize(df):
@@ -84,10 +87,28 @@ def materialize(df):
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/ranktally-{_RUN}/t{next(_COUNTER):05d}"
+    _STORED.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
+@contextmanager
+def nothing_left_behind(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` writes inside the block when it ends.
+
+    For jobs on data that must not outlive them.  Their results have to be
+    written by then: frames that read these tables no longer work.
+    """
+    first = len(_STORED)
+    try:
+        yield
+    finally:
+        sc = spark.sparkContext
+        while len(_STORED) > first:
+            path = sc._jvm.org.apache.hadoop.fs.Path(_STORED.pop())
+            path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def respread(df):
     """Deal the rows of an aggregated table out anew, so that a join on its key splits hot keys of the other side.
 

@@ -5,8 +5,9 @@ it has finished is a small commit marker ``<root>/<name>/_commits/<version>``
 created.  Readers take the newest committed version, so a job stopped half-way
 leaves no half-written output visible, and a rerun simply commits a newer
 version.  Earlier versions are left in place for the owner of the folder to
-expire.  All file operations go through Hadoop's FileSystem API, so the root
-may be HDFS, an object store or a local path.
+expire; a store only ever removes versions that it wrote itself.  All file
+operations go through Hadoop's FileSystem API, so the root may be HDFS, an
+object store or a local path.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ class OutputStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -78,6 +80,7 @@ class OutputStore:
         """
         version = _new_version()
         target = f"{self.root}/{name}/v={version}"
+        self._written.add(target)
         df.write.mode("errorifexists").parquet(target)
         if skip_empty and self.spark.read.schema(df.schema).parquet(target).isEmpty():
             self._touch(f"{self.root}/{name}/_commits/{version}{EMPTY}", version)
@@ -85,6 +88,24 @@ class OutputStore:
         self._touch(f"{self.root}/{name}/_commits/{version}", version)
         return True
 
+    def drop_earlier(self, name: str) -> list[str]:
+        """Remove the earlier versions of ``name`` that this store wrote, unfinished ones included; returns the folders of all others.
+
+        What another store or run wrote is for the owner of the folder to remove.
+        """
+        newest, others = self.path(name), []
+        for folder in (f"{self.root}/{name}/{v}" for v in self._names(f"{self.root}/{name}") if v.startswith("v=")):
+            if folder == newest:
+                continue
+            if folder not in self._written:
+                others.append(folder)
+                continue
+            version = folder.rpartition("v=")[2]
+            for marker in (version, version + EMPTY):
+                self._fs.delete(self._Path(f"{self.root}/{name}/_commits/{marker}"), False)
+            self._fs.delete(self._Path(folder), True)
+        return others
+
     # run bookkeeping -------------------------------------------------------
     def stage_done(self, run_id: str, stage: str) -> bool:
         return self._exists(f"{self.root}/_runs/{run_id}/{stage}.done")
