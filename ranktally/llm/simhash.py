@@ -3,8 +3,9 @@
 Fingerprints are compared in tiles: numpy takes the exclusive-or of two tiles
 and counts the set bits.  Two fingerprints within ``radius`` bits agree on at
 least one of ``radius + 1`` bands of their bits, so tiles are only formed
-among fingerprints that share a band; that loses no pair.  A band value with
-many fingerprints is cut into tiles by population count, and tile pairs whose
+among fingerprints that share a band; that loses no pair.  A band value that
+many fingerprints share is cut again by bands of their other bits.  What is
+still too large for a tile is cut by population count, and tile pairs whose
 population counts differ by more than the radius are never formed.
 """
 
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize, ship_package
@@ -94,15 +95,40 @@ def tile_links(bits: np.ndarray, radius: int, step: int = 512) -> np.ndarray:
     return leader
 
 
+def _bands(bits: str, width: int, count: int) -> Column:
+    """The lowest ``width`` bits cut into ``count`` bands: each one's number, its value, and ``rest``, which has the other bits lowest."""
+    cuts = [round(width * i / count) for i in range(count + 1)]
+    return F.array(*[F.struct(F.lit(i).alias("band"), F.shiftrightunsigned(bits, a).bitwiseAND(F.lit((1 << (b - a)) - 1 if b - a < 64 else -1)).alias("value"),
+                              F.shiftrightunsigned(bits, b).bitwiseOR(F.shiftleft(bits, 64 - b)).alias("rest"))
+                     for i, (a, b) in enumerate(zip(cuts, cuts[1:]))])
+
+
+def _places(nodes: DataFrame, radius: int, tile: int) -> DataFrame:
+    """(place, bits, node, ones): fingerprints within ``radius`` bits of each other share at least one place.
+
+    A place is a band value.  In a large corpus thousands of tiles of unlike
+    fingerprints share one.  The bits beside the band differ in at most
+    ``radius`` places too, so such a value is cut again by bands of these bits,
+    unless its fingerprints are so alike that this would save no comparisons.
+    """
+    count = radius + 1
+    rows = nodes.select("bits", "node", F.inline(_bands("bits", 64, count)))
+    crowded = materialize(rows.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > tile))
+    finer = F.transform(_bands("rest", 64 - 64 // count, count), lambda b: F.struct(b["band"].alias("band"), b["value"].alias("value")))
+    pairs = rows.join(crowded, ["band", "value"]).select("band", "value", "n", F.explode(finer).alias("finer")) \
+        .groupBy("band", "value", "n", "finer").agg(F.count(F.lit(1)).cast("double").alias("m")) \
+        .groupBy("band", "value", "n").agg(F.sum(F.col("m") * F.col("m")).alias("pairs"))
+    cut = materialize(pairs.where(F.col("pairs") < F.col("n").cast("double") * F.col("n")).select("band", "value", F.lit(True).alias("cut")))
+    return rows.join(cut, ["band", "value"], "left").withColumn("finer", F.explode_outer(F.when(F.col("cut"), finer))) \
+        .select(F.struct("band", "value", "finer").alias("place"), "bits", "node", F.bit_count("bits").alias("ones"))
+
+
 def _tiles(nodes: DataFrame, radius: int, tile: int) -> DataFrame:
     """(tile_pair, bits, node): each fingerprint once for every tile pair that it belongs to."""
-    width = 64 / (radius + 1)
-    cuts = [round(width * i) for i in range(radius + 2)]
-    bands = F.array(*[F.shiftrightunsigned("bits", a).bitwiseAND(F.lit((1 << (b - a)) - 1)) for a, b in zip(cuts, cuts[1:])])
-    rows = nodes.select("bits", "node", F.bit_count("bits").alias("ones"), F.posexplode(bands).alias("band", "value"))
-    sizes = rows.groupBy("band", "value", "ones").agg(F.count(F.lit(1)).alias("n"))
-    # Only band values that overflow a tile are cut: by population count, and a count's rows at random.
-    large = materialize(sizes.groupBy("band", "value").agg(
+    rows = _places(nodes, radius, tile).withColumn("place", F.xxhash64("place"))
+    sizes = rows.groupBy("place", "ones").agg(F.count(F.lit(1)).alias("n"))
+    # Only places that overflow a tile are cut: by population count, and a count's rows at random.
+    large = materialize(sizes.groupBy("place").agg(
         F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("ones", F.ceil(F.col("n") / tile).cast("int")))).alias("parts"))
         .where(F.col("n") > tile).drop("n"))
     part = F.pmod(F.xxhash64("bits"), F.element_at("parts", F.col("ones"))).cast("int")
@@ -110,10 +136,10 @@ def _tiles(nodes: DataFrame, radius: int, tile: int) -> DataFrame:
     near = F.flatten(F.transform(
         F.filter(F.map_keys("parts"), lambda k: F.abs(k - F.col("ones")) <= radius),
         lambda k: F.transform(F.sequence(F.lit(0), F.element_at("parts", k) - 1), lambda p: F.struct(k.alias("ones"), p.alias("part")))))
-    return rows.join(large, ["band", "value"], "left") \
+    return rows.join(large, "place", "left") \
         .withColumn("own", F.when(F.col("parts").isNotNull(), own)) \
         .withColumn("other", F.explode_outer(F.when(F.col("parts").isNotNull(), near))) \
-        .select(F.struct("band", "value", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second")).alias("tile_pair"),
+        .select(F.struct("place", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second")).alias("tile_pair"),
                 "bits", "node")
 
 

@@ -48,6 +48,23 @@ def test_links_connect_all_close_fingerprints(spark, tile):
     assert (found == groups(bits, 4)).all()
 
 
+@pytest.mark.parametrize("radius", [0, 3, 4])
+def test_crowded_bands_are_cut_without_losing_links(spark, radius):
+    """Fingerprints that share their lowest 13 bits and are otherwise unlike, each with a close one."""
+    rng = np.random.default_rng(radius)
+    bits = rng.integers(0, 2**50, 400, dtype=np.uint64) << np.uint64(13) | np.uint64(5)
+    near = [int(b) ^ sum({1 << int(i) for i in rng.integers(13, 63, radius)}) for b in bits]
+    bits = np.unique(np.concatenate([bits, np.array(near, np.uint64)]))
+    nodes = spark.createDataFrame([(int(b), i) for i, b in enumerate(bits.view(np.int64))], "bits long, node long")
+    found = np.arange(len(bits))
+    for row in connected_components(materialize(simhash.links(nodes, radius, 32))).collect():
+        found[row["node"]] = row["component"]
+    assert (found == groups(bits, radius)).all()
+    if radius:  # no place is left with more than a fraction of them
+        places = simhash._places(nodes, radius, 32)
+        assert places.groupBy("place").count().agg({"count": "max"}).first()[0] < len(bits) / 10
+
+
 def test_near_duplicates(spark):
     rng = random.Random(2)
     words = [f"Wörd{i}" for i in range(50)]
