@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import materialize, never_broadcast
 
 
 def _cuts(length: Column, pieces: int) -> list[tuple[Column, Column]]:
@@ -43,7 +43,7 @@ def close_spellings(wanted: DataFrame, filed: DataFrame, most: int = 2) -> DataF
             *_pieces("entry", F.col("length"), F.col("whole"), range(-most, most + 1), most))))).alias("key"))
     # Stored, so that Spark can split a piece that many spellings share.
     index = materialize(index.select("filed_entry", "key.*"))
-    met = looked_up.select("entry", "key.*").join(index, ["length", "piece", "text"])
+    met = never_broadcast(looked_up.select("entry", "key.*")).join(index, ["length", "piece", "text"])
     near = met.withColumn("edits", F.levenshtein("entry", "filed_entry", most)).where(F.col("edits") > 0)
     return near.select("entry", "filed_entry", F.col("edits").cast("long")).distinct()
 
