@@ -63,7 +63,9 @@ def mix(df: DataFrame, weights: DataFrame, share: float = 1.0, most: float = 2.0
     training; sources that it lacks are left out of the result, and null is a
     source like others.  Returns (key, source, size, source_size, target,
     positions): the size in words, and a sorted array with the moment, from 0
-    to 1, of each time the document is taken.
+    to 1, of each time the document is taken.  The rows are range-sorted by the
+    first of these moments, so the table and the files written from it follow
+    the curriculum; documents that are never taken come last.
 
     Documents of a source stand in a line, ordered by a hash of key and
     ``seed``, and are taken from its start until the target is met, beginning
@@ -88,4 +90,5 @@ def mix(df: DataFrame, weights: DataFrame, share: float = 1.0, most: float = 2.0
                     F.sequence(F.lit(0), F.ceil((F.col("target") - middle) / F.col("source_size")).cast("int") - 1)).otherwise(F.array())
     moment = lambda i: _moment(F.col("start"), F.col("end"), (middle + i * F.col("source_size")) / F.col("target"))
     return lines.withColumn("inside", F.sum("size").over(within)).join(before, ["line", "bucket"]) \
-        .select(F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target", F.transform(rounds, moment).alias("positions"))
+        .select(F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target", F.transform(rounds, moment).alias("positions")) \
+        .orderBy(F.array_min("positions").asc_nulls_last(), key)

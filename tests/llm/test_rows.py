@@ -76,6 +76,14 @@ def test_mix_meets_its_targets(spark, monkeypatch):
     assert mixing.mix(df.limit(0), table).count() == 0
 
 
+def test_mix_follows_the_curriculum(spark):
+    df = spark.createDataFrame([(i, "ab"[i % 2], "word " * (i % 5)) for i in range(400)], "doc_id long, source string, text string")
+    weights = spark.createDataFrame([("a", 3.0, 1.0), ("b", 1.0, 3.0)], "source string, start double, end double")
+    got = [r["positions"] for r in mixing.mix(df.repartition(4), weights, share=0.8).collect()]
+    first = [p[0] if p else 2.0 for p in got]
+    assert first == sorted(first) and first[0] < 0.1 and first[-1] == 2.0
+
+
 @pytest.mark.parametrize("scale", [100, 2**28])
 def test_nearest_equals_a_full_search(spark, monkeypatch, scale):
     monkeypatch.setattr(topk, "QUERY_BLOCK", 20)
