@@ -16,9 +16,13 @@ from ..sources.schemas import BALLOTS
 from .batchlog import BatchLog
 
 
-def ballot_stream(spark: SparkSession, landing: str, files_per_batch: int = 8) -> DataFrame:
+#: A batch has fixed costs of seconds, so its size is set in bytes: many small files make few batches.
+BYTES_PER_BATCH = 256 << 20
+
+
+def ballot_stream(spark: SparkSession, landing: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Form responses arriving as Parquet files in ``landing``, oldest files first."""
-    return spark.readStream.schema(BALLOTS).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    return spark.readStream.schema(BALLOTS).option("maxBytesPerTrigger", bytes_per_batch).parquet(landing)
 
 
 def _winners(versions: DataFrame) -> DataFrame:
@@ -38,7 +42,7 @@ def _apply_votes(log: BatchLog, batch: DataFrame, batch_id: int, rule: ScoreRule
 
 
 def start_vote_stream(spark: SparkSession, landing: str, log_root: str, checkpoint: str,
-                      rule: ScoreRule = ScoreRule(), files_per_batch: int = 8) -> StreamingQuery:
+                      rule: ScoreRule = ScoreRule(), bytes_per_batch: int = BYTES_PER_BATCH) -> StreamingQuery:
     """Turn arriving responses into scored votes in a batch log, exactly once.
 
     Each batch keeps the latest version of each response it holds, scores its
@@ -52,7 +56,7 @@ def start_vote_stream(spark: SparkSession, landing: str, log_root: str, checkpoi
         if not log.committed(batch_id):
             _apply_votes(log, batch, batch_id, rule)
 
-    return ballot_stream(spark, landing, files_per_batch).writeStream \
+    return ballot_stream(spark, landing, bytes_per_batch).writeStream \
         .foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
@@ -73,7 +77,7 @@ def current_votes(spark: SparkSession, log_root: str) -> DataFrame:
 
 def start_leaderboard_stream(spark: SparkSession, landing: str, log_root: str, checkpoint: str,
                              albums: DataFrame, rule: ScoreRule = ScoreRule(),
-                             files_per_batch: int = 8) -> StreamingQuery:
+                             bytes_per_batch: int = BYTES_PER_BATCH) -> StreamingQuery:
     """Keep per-spelling vote totals up to date as responses arrive.
 
     For the responses in a batch, the previously current version's votes are
@@ -118,7 +122,7 @@ def start_leaderboard_stream(spark: SparkSession, landing: str, log_root: str, c
                              "votes": new_votes.drop("_batch"),
                              "changes": delta})
 
-    return ballot_stream(spark, landing, files_per_batch).writeStream \
+    return ballot_stream(spark, landing, bytes_per_batch).writeStream \
         .foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
@@ -140,7 +144,7 @@ def live_leaderboard(spark: SparkSession, log_root: str, albums: DataFrame,
 
 
 def start_hourly_stream(spark: SparkSession, landing: str, log_root: str, checkpoint: str,
-                        files_per_batch: int = 8) -> StreamingQuery:
+                        bytes_per_batch: int = BYTES_PER_BATCH) -> StreamingQuery:
     """Log every delivered version with the clock hour of its submission.
 
     Redeliveries share ``response_id`` and ``ingested_at`` and are told apart
@@ -150,7 +154,7 @@ def start_hourly_stream(spark: SparkSession, landing: str, log_root: str, checkp
     land in their own hour when the log is read.
     """
     log = BatchLog(spark, log_root)
-    stream = ballot_stream(spark, landing, files_per_batch)
+    stream = ballot_stream(spark, landing, bytes_per_batch)
     hour = F.date_trunc("hour", parse_form_timestamp("submitted_at", strict=False)).cast("timestamp_ntz")
     tagged = stream.select("response_id", "ingested_at", hour.alias("hour_start")) \
         .where(F.col("hour_start").isNotNull())

@@ -43,3 +43,12 @@ def test_leaderboard_follows_edited_responses(spark, tmp_path):
         votes.start_leaderboard_stream(spark, f"{landing}/*", log, checkpoint, albums).awaitTermination()
     assert {r.album: r.nb_votes for r in votes.live_leaderboard(spark, log, albums).collect()} == {"B": 1, "C": 1}
     assert BatchLog(spark, log).read("changes").where(F.col("_batch") == 2).where("_n > 0").isEmpty()
+
+
+def test_many_small_files_are_few_batches(spark, tmp_path):
+    landing, log, checkpoint = (str(tmp_path / name) for name in ("landing", "log", "checkpoint"))
+    rows = ballots(spark, *[(i, 1, f"voter {i}", ["a"]) for i in range(20)])
+    rows.repartition(20, "response_id").write.option("maxRecordsPerFile", 1).parquet(landing)
+    votes.start_vote_stream(spark, landing, log, checkpoint).awaitTermination()
+    assert BatchLog(spark, log).batches() == [0]
+    assert votes.current_votes(spark, log).count() == 20
