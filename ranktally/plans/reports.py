@@ -14,10 +14,9 @@ import json
 import uuid
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.ranking import add_rank
 from ..session import materialize, resolved, ship_package
 from ..sources.workbook import encode_workbook
 
@@ -30,6 +29,25 @@ def _safe(name: str) -> str:
     return "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in name)[:80] or "_"
 
 
+def _in_parts(stacked: DataFrame, max_rows: int) -> DataFrame:
+    """``stacked`` with ``_part``: at most ``max_rows`` rows of a key and table have the same one.
+
+    Rows are numbered where they lie, so that they move only once, to their
+    file.  Just the few keys that don't fit one part need the counts of rows
+    in earlier partitions.
+    """
+    group = ["_key", "_table"]
+    rows = materialize(stacked.sortWithinPartitions(*group).withColumn("_id", F.monotonically_increasing_id()))
+    place = [F.shiftright("_id", 33).alias("_pid"), F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)).alias("_local")]
+    runs = rows.select(*group, *place).groupBy(*group, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_start"))
+    large = runs.groupBy(*group).agg(F.sum("_n").alias("_all")).where(F.col("_all") > max_rows).select(*group)
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = runs.join(large, group).select(*group, "_pid", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_start")).alias("_shift"))
+    numbered = rows.select(*stacked.columns, *place).join(F.broadcast(shifts), [*group, "_pid"], "left")
+    part = F.coalesce(F.floor((F.col("_shift") + F.col("_local")) / max_rows), F.lit(0)).cast("int")
+    return numbered.select(*stacked.columns, part.alias("_part"))
+
+
 def export_reports(tables: dict[str, DataFrame], key: str, target: str, prefix: str = "report",
                    max_rows: int = ROWS_A_PART) -> DataFrame:
     """Write one workbook per value of ``key`` with one sheet per table; returns what was written.
@@ -43,8 +61,7 @@ def export_reports(tables: dict[str, DataFrame], key: str, target: str, prefix:
                                    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
                          .alias("_row"))
         stacked = part if stacked is None else stacked.unionByName(part)
-    numbered = add_rank(stacked.where(F.col("_key").isNotNull()), "_row", "_number", ["_key", "_table"], "first", ascending=True)
-    tagged = numbered.withColumn("_part", F.floor((F.col("_number") - 1) / max_rows).cast("int")).drop("_number")
+    tagged = _in_parts(stacked.where(F.col("_key").isNotNull()), max_rows)
     columns = {name: list(df.columns) for name, df in tables.items()}
     # Each export goes to a folder of its own, so no earlier file is replaced.
     target = f"{resolved(stacked.sparkSession, target)}/export-{uuid.uuid4().hex[:12]}"

@@ -299,8 +299,8 @@ def report_export(spark: SparkSession, folder: str) -> DataFrame:
     """One workbook per genre family: its leaderboard rows, genre shares and voter profiles."""
     from .plans.reports import export_reports
     p = Poll.read(spark, folder)
-    tables = {"albums": p.album_stats_final, "genres": L.genre_share_of_family(p.album_stats),
-              "voters": p.user_stats_by_family}
+    voters = p.user_stats_by_family  # first: it stores the votes per spelling, which the leaderboard takes up
+    tables = {"albums": p.album_stats_final, "genres": L.genre_share_of_family(p.album_stats), "voters": voters}
     target = f"{output_store(spark, folder).root}/reports"
     return export_reports(tables, "family", target, prefix="family")
 

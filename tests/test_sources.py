@@ -3,7 +3,7 @@
 import pandas as pd
 from pyspark.sql import functions as F
 
-from ranktally.plans.reports import export_reports
+from ranktally.plans.reports import _in_parts, export_reports
 from ranktally.sources.csv import read_csv
 from ranktally.sources.workbook import decode_workbook, encode_workbook, read_workbooks, workbook_table
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -61,3 +61,13 @@ def test_csv_files_are_cut_unless_a_value_has_a_line_break(spark, tmp_path):
         assert sorted(tuple(r) for r in rows.collect()) == [(i, f'a "quoted" name, {i}') for i in range(3000)]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_report_rows_are_numbered_where_they_lie(spark):
+    rows = spark.range(0, 100, 1, 7).select(F.when(F.col("id") % 5 == 0, "small").otherwise("big").alias("_key"), F.lit("t").alias("_table"),
+                                            F.lit("{}").alias("_row"))
+    tagged = _in_parts(rows, 30)
+    assert {(r["_key"], r["_part"]): r["count"] for r in tagged.groupBy("_key", "_part").count().collect()} == \
+        {("small", 0): 20, ("big", 0): 30, ("big", 1): 30, ("big", 2): 20}
+    shuffled = [line for line in tagged._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line and "partitioning" in line]
+    assert not any("_row" in line for line in shuffled) and "SortMergeJoin [_key" not in tagged._jdf.queryExecution().executedPlan().toString()
