@@ -3,7 +3,7 @@
 * ``predict_families``: a family for each uncatalogued spelling, voted by the
   family profiles of the voters who picked it.
 * ``suggest_albums``: a catalogue album for each uncatalogued spelling, from a
-  normalised spelling key and, failing that, MinHash similarity of words.
+  normalised spelling key and, failing that, the words that they share.
 * ``taste_clusters``: k-means groups of voters over their family weights.
 
 All three are Spark jobs (aggregations, joins and MLlib estimators); nothing
@@ -14,10 +14,12 @@ pivot values.
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, MinHashLSH, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize, never_broadcast
+
 # Suffixes voters add to a title that name an edition, not a different album.
 EDITION_SUFFIX = r"\s*[\(\[][^\)\]]*(edition|version|remaster(ed)?|deluxe|bonus)[^\)\]]*[\)\]]\s*$"
 
@@ -80,36 +82,68 @@ def predict_families(votes: DataFrame, albums: DataFrame, profiles: DataFrame) -
         F.col("voters").cast("long"), F.col("votes").cast("long"))
 
 
-def suggest_albums(spellings: DataFrame, catalogue: DataFrame, threshold: float = 0.5,
-                   num_hash_tables: int = 5) -> DataFrame:
+#: Of texts of up to so many words, those that meet share three words of their rarest; of longer ones, a single word.
+SHORT = 12
+#: Words that are put last when a text's rarest are chosen.
+COMMON_WORDS = 100
+
+
+def _word_keys(words: Column) -> Column:
+    """Hashes by which a text meets all texts whose words overlap with its own by more than half.
+
+    Texts of a and b words, c of them shared, overlap by more than half if
+    c > (a + b) / 3.  With all words in one order, the first k shared ones then stand
+    among the first a - c + k of the one and b - c + k of the other.
+    """
+    size = F.size(words)
+
+    def keys(other: Column) -> Column:
+        shared = F.floor((size + other) / 3).cast("int") + 1
+        k = F.when(F.greatest(size, other) > SHORT, 1).otherwise(F.least(shared, F.lit(3)))
+        first = F.slice(words, 1, F.greatest(size - shared + k, F.lit(0)))
+        after = lambda i: F.slice(first, i + 2, F.size(first))
+        pairs = F.flatten(F.transform(first, lambda a, i: F.transform(after(i), lambda b: F.array(a, b))))
+        threes = F.flatten(F.transform(first, lambda a, i: F.flatten(F.transform(after(i), lambda b, j: F.transform(
+            F.slice(first, i + j + 3, F.size(first)), lambda c: F.array(a, b, c))))))
+        chosen = F.when(k == 1, F.transform(first, lambda a: F.array(a))).when(k == 2, pairs).otherwise(threes)
+        return F.when(shared > F.least(size, other), F.array().cast("array<bigint>")) \
+            .otherwise(F.transform(chosen, lambda some: F.xxhash64(F.least(size, other), F.greatest(size, other), some)))
+
+    return F.array_distinct(F.flatten(F.transform(F.sequence(F.floor(size / 2).cast("int") + 1, 2 * size - 1), keys)))
+
+
+def suggest_albums(spellings: DataFrame, catalogue: DataFrame, threshold: float = 0.5) -> DataFrame:
     """A catalogue album for each spelling in ``spellings`` (column ``entry``).
 
     First an exact match on the loose key against every filed spelling and
-    album name; the rest are matched by word-set MinHash LSH against the same
-    keys, keeping pairs with Jaccard distance below ``threshold`` and the
-    closest album per spelling.  Columns: entry, album, method, distance.
+    album name; the rest are matched by their sets of words against the same
+    keys, keeping all pairs with Jaccard distance below ``threshold`` (at most
+    0.5) and the closest album per spelling.  Columns: entry, album, method, distance.
     """
+    if threshold > 0.5:
+        raise ValueError("texts meet only if more than half of their words are shared")
     filed = add_spelling_key(catalogue.where(F.col("entry").isNotNull()).select("entry", "album"), "entry", "_k") \
         .unionByName(add_spelling_key(catalogue.select(F.col("album").alias("entry"), "album"), "entry", "_k")) \
-        .select("_k", "album").distinct()
-    wanted = add_spelling_key(spellings.select("entry").distinct(), "entry", "_k")
-    exact = wanted.join(filed, "_k").groupBy("entry").agg(F.min("album").alias("album")) \
-        .select("entry", "album", F.lit("key").alias("method"), F.lit(0.0).alias("distance"))
-    rest = wanted.join(exact.select("entry"), "entry", "left_anti")
-
-    def tokens(df):
-        return df.withColumn("_tokens", F.array_distinct(F.split("_k", " "))) \
-            .where(F.size(F.array_remove("_tokens", "")) > 0)
-
-    hashing = HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=1 << 18, binary=True)
-    left = hashing.transform(tokens(rest))
-    right = hashing.transform(tokens(filed))
-    model = MinHashLSH(inputCol="_features", outputCol="_hashes", numHashTables=num_hash_tables, seed=11).fit(right)
-    pairs = model.approxSimilarityJoin(left, right, threshold, distCol="distance") \
-        .select(F.col("datasetA.entry").alias("entry"), F.col("datasetB.album").alias("album"), "distance")
-    best = Window.partitionBy("entry").orderBy("distance", "album")
-    fuzzy = pairs.withColumn("_r", F.row_number().over(best)).where("_r = 1") \
-        .select("entry", "album", F.lit("words").alias("method"), "distance")
+        .groupBy("_k").agg(F.min("album").alias("album"))
+    filed = materialize(filed)
+    wanted = materialize(add_spelling_key(spellings.select("entry").distinct(), "entry", "_k").join(filed, "_k", "left"))
+    exact = wanted.where("album is not null").select("entry", "album", F.lit("key").alias("method"), F.lit(0.0).alias("distance"))
+
+    words = F.array_remove(F.array_distinct(F.split("_k", " ")), "")
+    common = filed.select(F.explode(words).alias("word")).groupBy("word").count().orderBy(F.desc("count"), "word").limit(COMMON_WORDS) \
+        .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"]).scalar()
+
+    def keyed(df: DataFrame, name: str) -> DataFrame:
+        ordered = F.transform(F.sort_array(F.transform(words, lambda w: F.struct(F.array_position("_common", w).alias("place"), w.alias("word")))), lambda w: w["word"])
+        listed = df.withColumn("_common", common).select(name, ordered.alias(f"{name}_words"))
+        return listed.select("*", F.explode(_word_keys(F.col(f"{name}_words"))).alias("_key"))
+
+    met = never_broadcast(keyed(wanted.where("album is null"), "entry")).join(keyed(filed, "album"), "_key")
+    shared = F.size(F.array_intersect("entry_words", "album_words"))
+    distance = 1 - shared / (F.size("entry_words") + F.size("album_words") - shared)
+    fuzzy = met.select("entry", "album", distance.alias("distance")).where(F.col("distance") < threshold) \
+        .groupBy("entry").agg(F.min(F.struct("distance", "album")).alias("_best")) \
+        .select("entry", "_best.album", F.lit("words").alias("method"), "_best.distance")
     return exact.unionByName(fuzzy)
 
 

@@ -1,6 +1,7 @@
 """Learned queries checked on held-out catalogue spellings, and the registered row function."""
 
 import os
+import random
 
 import pandas as pd
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from ranktally import queries as Q
 from ranktally.plans import leaderboard as L
 from ranktally.plans import voters as V
-from ranktally.plans.learning import predict_families, suggest_albums
+from ranktally.plans.learning import _word_keys, predict_families, suggest_albums
 from ranktally.plans.poll import Poll
 from ranktally.plans.user_functions import ballot_shape
 from ranktally.sources.schemas import PICK_COLUMNS
@@ -74,3 +75,20 @@ def test_ballot_shape_row_function():
     row.update(pick_1="Alpha", pick_2=" alpha ", pick_3="  ", pick_5="Beta")
     out = ballot_shape(pd.DataFrame([{"response_id": 1, **row}]))
     assert out.iloc[0].to_dict() == {"response_id": 1, "filled": 4, "blank": 1, "repeated": 1, "longest": 7}
+
+
+def test_suggestions_by_words_equal_brute_force(spark):
+    # Made-up titles: all have "the", and names of two syllables are shared now and then.
+    chance = random.Random(3)
+    title = lambda: " ".join(["the", *chance.choices([a + b for a in "kmrst" for b in "aeiou"], k=chance.choice((1, 2, 3, 4, 5, 14)))])
+    filed, asked = sorted({title() for _ in range(300)}), sorted({title() for _ in range(200)})
+    near = lambda a, b: 1 - len({*a.split()} & {*b.split()}) / len({*a.split()} | {*b.split()})
+    expected = {e: (0.0, e) if e in filed else min((near(e, f), f) for f in filed) for e in asked}
+    found = suggest_albums(spark.createDataFrame([(e,) for e in asked], "entry string"), spark.createDataFrame([(f, f) for f in filed], "entry string, album string"))
+    assert {r.entry: (round(r.distance, 9), r.album) for r in found.collect()} == {e: (round(d, 9), f) for e, (d, f) in expected.items() if d < 0.5}
+
+
+def test_titles_that_share_a_word_or_two_never_meet(spark):
+    titles = spark.createDataFrame([(["the", f"a{i}", f"b{i}", "of", f"c{i}"],) for i in range(50)], "words array<string>")
+    keys = titles.select(F.explode(_word_keys(F.col("words"))).alias("key"))
+    assert keys.count() == keys.distinct().count() > 50
