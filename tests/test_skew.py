@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ranktally import queries as Q
 from ranktally.operators.shares import share_within
 from ranktally.plans.leaderboard import entries_full
 from ranktally.session import respread
@@ -42,3 +43,9 @@ def test_votes_for_a_hot_spelling(votes):
     full = entries_full(votes, respread(albums))
     assert "skew=true" in final_plan(full)
     assert full.where("album is not null").count() == 60_000
+
+
+@pytest.mark.parametrize("query", ["album_voter_counts", "family_affinity", "user_stats_by_family", "voter_family_sums"])
+def test_votes_are_read_once(spark, small, query):
+    plan = getattr(Q, query)(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Generate ") == 1
