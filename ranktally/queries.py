@@ -133,8 +133,7 @@ def top_albums_per_family(spark: SparkSession, folder: str) -> DataFrame:
 
 def album_voter_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per leaderboard album: votes, distinct voters and distinct ballots."""
-    p = Poll.read(spark, folder)
-    return L.album_voter_counts(p.entries_full, p.album_rows)
+    return L.album_voter_counts(Poll.read(spark, folder).entries_full)
 
 
 def album_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
