@@ -149,8 +149,11 @@ def suggest_albums(spellings: DataFrame, catalogue: DataFrame, threshold: float
 
 def taste_clusters(profiles: DataFrame, families: list[str], k: int = 6, seed: int = 7,
                    max_iter: int = 100_000, tol: float = 1e-6) -> DataFrame:
-    """Voters grouped by k-means over their family weights, iterated until the centres settle."""
-    wide = profiles.groupBy("username").pivot("family", families).agg(F.sum("weight")).na.fill(0.0)
+    """Voters grouped by k-means over their family weights, iterated until the centres settle.
+
+    The weights are stored, because k-means reads them several times to start from.
+    """
+    wide = materialize(profiles.groupBy("username").pivot("family", families).agg(F.sum("weight")).na.fill(0.0))
     features = VectorAssembler(inputCols=families, outputCol="_features").transform(wide)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_features",
                    predictionCol="cluster").fit(features)

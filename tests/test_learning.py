@@ -5,12 +5,13 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from ranktally import queries as Q
 from ranktally.plans import leaderboard as L
 from ranktally.plans import voters as V
-from ranktally.plans.learning import _word_keys, predict_families, suggest_albums
+from ranktally.plans.learning import _word_keys, predict_families, suggest_albums, taste_clusters
 from ranktally.plans.poll import Poll
 from ranktally.plans.user_functions import ballot_shape
 from ranktally.sources.schemas import PICK_COLUMNS
@@ -69,6 +70,21 @@ def test_taste_clusters_cover_every_voter_once(spark, small):
     assert clusters.select("cluster").distinct().count() <= 6
 
 
+def test_taste_clusters_start_from_stored_weights(spark, monkeypatch):
+    """K-means reads its input several times; votes mustn't be matched again each time."""
+    plans, fit = [], KMeans.fit
+
+    def spy(self, df, *rest):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return fit(self, df, *rest)
+
+    monkeypatch.setattr(KMeans, "fit", spy)
+    profiles = spark.createDataFrame([("ana", "metal", 100.0), ("bo", "folk", 100.0), ("cy", "folk", 60.0), ("cy", "metal", 40.0)],
+                                     "username string, family string, weight double")  # made-up voters
+    assert taste_clusters(profiles, ["folk", "metal"], k=2).count() == 3
+    assert plans and not any("Exchange" in plan for plan in plans)
+
+
 def test_ballot_shape_row_function():
     # made-up form rows for the test
     row = {c: None for c in PICK_COLUMNS}
