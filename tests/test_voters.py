@@ -8,6 +8,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from ranktally import queries as Q
 from ranktally.plans import turnout
 from ranktally.plans.certainty import rank_ranges
 from ranktally.plans.likeness import similar_ballots
@@ -116,3 +117,9 @@ def test_rank_ranges_hold_for_repeated_polls(spark, small):
     assert ((quantile(0.90) <= high) & (high <= quantile(0.99))).mean() >= 0.95
     width = high - low
     assert (width >= 0).all() and width[np.argsort([-r["nb_votes"] for r in ranges])[:10]].mean() < width.mean()
+
+
+@pytest.mark.parametrize("query", ["edgelord_ranking", "user_picks_ranking"])
+def test_ballots_are_compared_once(spark, small, query):
+    """The votes come from stored current ballots, which the albums' totals have used before."""
+    assert not [f for f in getattr(Q, query)(spark, small).inputFiles() if "ballots.parquet" in f]
