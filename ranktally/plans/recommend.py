@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import entry_slug
 from ..operators.ranking import add_rank
-from ..session import materialize
+from ..session import materialize, shuffle_partitions
 
 #: Albums that each album passes its members on to.
 NEIGHBOURS = 50
@@ -37,18 +37,21 @@ def hide_last(listed: DataFrame, least: int = 5) -> DataFrame:
 
 
 def close_albums(known: DataFrame) -> DataFrame:
-    """(album, close, weight): the albums most often listed together with each one.
+    """(album, close, weights): the albums most often listed together with each one, as two arrays.
 
     ``known`` has (list_id, album).  A list is as long as the form allows, so
-    its pairs are few; they are counted before they are shuffled.
+    its pairs are few; they are counted before they are shuffled.  An album is
+    paired with itself too, which counts its lists.
     """
     one_list = known.groupBy("list_id").agg(F.collect_set("album").alias("albums"))
     pairs = one_list.select(F.explode("albums").alias("album"), "albums").select("album", F.explode("albums").alias("close")) \
-        .where("album <> close").groupBy("album", "close").agg(F.count(F.lit(1)).alias("n"))
-    lists = materialize(known.select("list_id", "album").distinct().groupBy("album").agg(F.count(F.lit(1)).alias("lists")))
-    weighed = pairs.join(lists, "album").withColumn("weight", F.round(STEPS * F.col("n") / (F.col("lists") + PRIOR_LISTINGS)).cast("long"))
-    nearest = Window.partitionBy("album").orderBy(F.desc("weight"), "close")
-    return weighed.withColumn("r", F.row_number().over(nearest)).where(F.col("r") <= NEIGHBOURS).select("album", "close", "weight")
+        .groupBy("album", "close").agg(F.count(F.lit(1)).alias("n"))
+    itself = F.col("album") == F.col("close")
+    nearest = Window.partitionBy("album").orderBy(F.desc(itself), F.desc("n"), "close")
+    near = pairs.withColumn("r", F.row_number().over(nearest)).where(F.col("r") <= NEIGHBOURS + 1).groupBy("album").agg(
+        F.max(F.when(itself, F.col("n"))).alias("lists"), F.collect_list(F.when(~itself, F.struct("close", "n"))).alias("others"))
+    weight = lambda other: F.round(STEPS * other["n"] / (F.col("lists") + PRIOR_LISTINGS)).cast("int")
+    return near.select("album", F.col("others.close").alias("close"), F.transform("others", weight).alias("weights"))
 
 
 def recommend(listed: DataFrame, pairs: DataFrame, every_album: DataFrame, k: int = 10) -> DataFrame:
@@ -59,19 +62,35 @@ def recommend(listed: DataFrame, pairs: DataFrame, every_album: DataFrame, k: in
     ``every_album`` has all albums that may be recommended: fewer than ``k``
     are returned only when a member has no more left.  Ties go to the first
     album by name.
+
+    Albums are numbered by name and move as numbers.  What is close to a
+    member's albums moves to the member as one array an album.
     """
-    pairs = materialize(pairs.select("username", "album"))
-    close = materialize(close_albums(listed.join(pairs, ["username", "album"], "left_semi").select("list_id", "album")))
-    scored = pairs.join(close, "album").groupBy("username", F.col("close").alias("album")).agg(F.sum("weight").alias("weight"))
+    names = every_album.select("album").union(pairs.select("album")).distinct()
+    numbers = materialize(add_rank(names, "album", "number", method="first", ascending=True).select(F.col("album").alias("name"), F.col("number").cast("int").alias("album")))
+
+    def numbered(df: DataFrame) -> DataFrame:
+        return df.withColumnRenamed("album", "name").join(numbers, "name").drop("name")
+
+    pairs = materialize(numbered(pairs.select("username", "album")))
+    known = numbered(listed.select("username", "list_id", "album")).join(pairs, ["username", "album"], "left_semi")
+    close = materialize(close_albums(known.select("list_id", "album")))
+    # A member's own albums go along without a weight, and are left out where all has met.
+    dealt = pairs.join(close, "album", "left").select(
+        "username", F.concat(F.array("album"), F.coalesce("close", F.array().cast("array<int>"))).alias("album"),
+        F.concat(F.array(F.lit(None).cast("int")), F.coalesce("weights", F.array().cast("array<int>"))).alias("weight")) \
+        .repartition(shuffle_partitions(pairs.sparkSession), "username")
+    scored = dealt.select("username", F.explode(F.arrays_zip("album", "weight")).alias("c")).select("username", "c.album", "c.weight") \
+        .groupBy("username", "album").agg(F.sum("weight").alias("weight"), F.count_if(F.col("weight").isNull()).alias("own")).where("own = 0")
     best = Window.partitionBy("username").orderBy(F.desc("weight"), "album")
-    found = materialize(scored.join(pairs, ["username", "album"], "left_anti")
-                        .withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= k))
+    found = materialize(scored.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= k).select("username", "album", "rank"))
     # The most listed albums fill up the rest.  Of the first k + n, n can be the member's own.
-    counted = every_album.select("album").distinct().join(pairs.groupBy("album").agg(F.count(F.lit(1)).alias("members")), "album", "left").na.fill(0)
+    counted = numbered(every_album.select("album").distinct()).join(pairs.groupBy("album").agg(F.count(F.lit(1)).alias("members")), "album", "left").na.fill(0)
     popular = materialize(add_rank(counted, "members", "place", method="first", tie_breakers=["album"]).select("album", "place"))
     needy = pairs.groupBy("username").agg(F.count(F.lit(1)).alias("own")) \
         .join(found.groupBy("username").agg(F.count(F.lit(1)).alias("found")), "username", "left").na.fill(0).where(F.col("found") < k)
     more = needy.select("username", "found", F.explode(F.sequence(F.lit(1).cast("long"), F.col("own") + k)).alias("place")).join(popular, "place") \
         .join(pairs, ["username", "album"], "left_anti").join(found, ["username", "album"], "left_anti")
     filling = more.withColumn("rank", (F.col("found") + F.row_number().over(Window.partitionBy("username").orderBy("place"))).cast("long"))
-    return found.select("username", "rank", "album").unionByName(filling.where(F.col("rank") <= k).select("username", "rank", "album"))
+    return found.select("username", "rank", "album").unionByName(filling.where(F.col("rank") <= k).select("username", "rank", "album")) \
+        .join(numbers, "album").select("username", "rank", F.col("name").alias("album"))
