@@ -48,3 +48,11 @@ def test_close_albums_move_as_arrays(spark, monkeypatch):
     recommend.recommend(listed, listed.select("username", "album"), listed.select("album"))
     offered = [above for text in plans for above in exchanges_of(text, r"Generate explode\(arrays_zip")]
     assert offered == [[]]
+
+
+def test_ballots_move_without_names_to_be_compared(spark):
+    votes = spark.createDataFrame([(i, "ana", album) for i in (1, 2) for album in "VWXYZ"], "response_id long, username string, album string")
+    pairs = similar_ballots(votes)
+    generated = [line for line in plan(pairs).splitlines() if "Generate" in line]
+    assert generated and not [line for line in generated if "username" in line]
+    assert [tuple(r) for r in pairs.collect()] == [(1, 2, "ana", "ana", 5, 1.0)]
