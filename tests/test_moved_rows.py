@@ -41,6 +41,10 @@ def saved(monkeypatch):
     return plans
 
 
+def test_votes_meet_their_albums_once(spark, small):
+    assert "Generate" not in plan(Q.entries_final(spark, small))
+
+
 def test_close_albums_move_as_arrays(spark, monkeypatch):
     plans = []
     monkeypatch.setattr(recommend, "materialize", lambda df: plans.append(plan(df)) or materialize(df))
