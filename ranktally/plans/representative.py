@@ -14,6 +14,7 @@ from ..functions.scoring import ScoreRule
 from ..functions.text import entry_slug
 from ..operators.ranking import add_rank
 from ..session import materialize, respread
+from .ballots import ballot_votes
 from .insights import voter_families
 from .leaderboard import ALBUM_KEY
 
@@ -48,19 +49,21 @@ def family_weights(voters: DataFrame, members: DataFrame) -> DataFrame:
     return voted.join(listed, "voter_family", "left").select("voter_family", F.when(everyone == 0, 1.0).otherwise(weight).alias("weight"))
 
 
-def representative_leaderboard(full: DataFrame, stats: DataFrame, profiles: DataFrame, lists: DataFrame, albums: DataFrame,
+def representative_leaderboard(ballots: DataFrame, stats: DataFrame, profiles: DataFrame, lists: DataFrame, albums: DataFrame,
                                rule: ScoreRule = ScoreRule()) -> DataFrame:
     """Each leaderboard row with its score and rank as they are, and as they would be with the community's tastes.
 
-    ``full`` has the votes with their albums, ``profiles`` the voters' scores
-    per family.  Scores are added up exactly per voter family before they are
+    ``ballots`` has the current ballots, ``profiles`` the voters' scores per
+    family.  Scores are added up exactly per voter family before they are
     weighed, so the result doesn't depend on the order of votes.
     """
     voters = materialize(voter_families(profiles))
     weights = family_weights(voters, member_families(lists, albums))
-    # Combined per voter name first, and dealt out anew: a name that many share is then split over tasks.
-    by_voter = full.groupBy(*ALBUM_KEY, "username").agg(F.sum("_units").alias("units"))
-    by_family = by_voter.join(respread(voters), "username").groupBy(*ALBUM_KEY, "voter_family").agg(F.sum("units").alias("units"))
+    # Ballots get their voter's family while they are whole; votes then only move as sums of a spelling and family.
+    # The voters are dealt out anew: a name that many share is then split over tasks.
+    votes = ballot_votes(ballots.join(respread(voters), "username"), rule, carry=["voter_family"])
+    by_family = votes.groupBy("entry", "voter_family").agg(F.sum("_units").alias("units")) \
+        .join(albums.select("entry", *ALBUM_KEY), "entry").groupBy(*ALBUM_KEY, "voter_family").agg(F.sum("units").alias("units"))
     weighed = by_family.join(weights, "voter_family").groupBy(*ALBUM_KEY) \
         .agg(F.round(F.sum(F.col("units") * F.col("weight")) / rule.unit, rule.decimals).alias("weighted_score"))
     ranked = add_rank(stats.select(*ALBUM_KEY, "total_score", "rank").join(weighed, list(ALBUM_KEY)), "weighted_score", "weighted_rank")

@@ -459,7 +459,7 @@ def representative_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     albums, store = p.stored_albums, output_store(spark, folder)
     lists = read_table(spark, folder, "member_lists")
     voters = p.user_stats_by_family  # first: it stores the votes per spelling, which the leaderboard takes up
-    store.write("representative_leaderboard", weighed(p.entries_full, p.album_stats, voters, lists, albums, p.rule))
+    store.write("representative_leaderboard", weighed(p.stored_current, p.album_stats, voters, lists, albums, p.rule))
     return store.read("representative_leaderboard")
 
 

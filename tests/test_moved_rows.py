@@ -45,6 +45,12 @@ def test_votes_meet_their_albums_once(spark, small):
     assert "Generate" not in plan(Q.entries_final(spark, small))
 
 
+def test_ballots_get_their_voters_family_whole(spark, small, saved):
+    Q.representative_leaderboard(spark, small)
+    votes = exchanges_of(saved["representative_leaderboard"], "Generate posexplode")
+    assert votes and not [e for above in votes for e in above if "username" in e]
+
+
 def test_close_albums_move_as_arrays(spark, monkeypatch):
     plans = []
     monkeypatch.setattr(recommend, "materialize", lambda df: plans.append(plan(df)) or materialize(df))
