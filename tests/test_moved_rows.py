@@ -2,11 +2,13 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ranktally import queries as Q
-from ranktally.plans import jobs, recommend
+from ranktally.operators.ranking import add_rank, dense_ranks_in_place
+from ranktally.plans import certainty, recommend
 from ranktally.plans.likeness import similar_ballots
 from ranktally.plans.poll import Poll
 from ranktally.session import materialize
@@ -66,3 +68,16 @@ def test_ballots_move_without_names_to_be_compared(spark):
     generated = [line for line in plan(pairs).splitlines() if "Generate" in line]
     assert generated and not [line for line in generated if "username" in line]
     assert [tuple(r) for r in pairs.collect()] == [(1, 2, "ana", "ana", 5, 1.0)]
+
+
+def test_ranks_in_place(spark):
+    df = materialize(spark.range(3000).select((F.col("id") % 3).alias("g"), F.pmod(F.xxhash64("id"), F.lit(700)).alias("v")))
+    assert not dense_ranks_in_place(df, "v", "r", ["g"]).exceptAll(add_rank(df, "v", "r", ["g"])).count()
+
+
+def test_draws_follow_the_poisson_distribution():
+    """Looked up by leading bits, the draws are those that a search of the whole number finds."""
+    counts = certainty.drawn(np.arange(50_000), 20)
+    assert counts.max() < certainty.UNSURE
+    shares = np.bincount(counts.ravel(), minlength=12)[:5] / counts.size
+    assert np.allclose(shares, np.diff(certainty._CUMULATIVE[:5], prepend=0), atol=0.002)
