@@ -61,7 +61,7 @@ def _scored(entries: DataFrame, rule: ScoreRule) -> DataFrame:
 
 def album_stats(poll: Poll, store: OutputStore) -> DataFrame:
     """Votes matched to albums, the leaderboard and its three category summaries."""
-    votes = _scored(_input(store, "user_entries", poll), poll.rule)
+    votes = _scored(_input(store, "user_entries", poll, "stored_votes"), poll.rule)
     albums = _input(store, "albums_list_dedup", poll, "stored_albums")
     rows = materialize(L.album_rows(L.spelling_totals(votes), albums, poll.rule))
     genre, family, country = (L.category_stats(rows, c) for c in ("genre", "family", "origin"))
@@ -87,18 +87,20 @@ def with_rarity_key(stats: DataFrame) -> DataFrame:
 
 def user_stats(poll: Poll, store: OutputStore) -> DataFrame:
     """Votes enriched with album statistics, then voter profiles and rankings."""
-    votes = _input(store, "user_entries", poll)
+    votes = _input(store, "user_entries", poll, "stored_votes")
     albums = _input(store, "albums_list_dedup", poll, "stored_albums")
     stats = with_rarity_key(_input(store, "album_stats_final", poll))
-    by_spelling = materialize(V.albums_by_spelling(albums, stats))
+    by_spelling = materialize(V.with_rarity_rank(materialize(V.albums_by_spelling(albums, stats))))
     counts = votes.groupBy("entry").agg(F.count(F.lit(1)).alias("_n"))
-    popular = V.popular_votes(votes, by_spelling, V.popularity_threshold(counts, by_spelling))
-    _save(store, {"entries_final": V.entries_final(popular)})
+    # Votes meet their albums once, for all that is saved.
+    matched = materialize(V.matched_votes(votes, by_spelling, carry=["rarity_rank"]))
+    weighed = V.with_popularity(V.with_score_weight(matched), V.popularity_threshold(counts, by_spelling), poll.rule)
+    _save(store, {"entries_final": weighed.select(*V.ENTRIES_FINAL_COLUMNS)})
     final = store.read("entries_final")
     _save(store, {
         "user_stats": V.user_stats_by_family(final),
         "edgelord_ranking": V.edgelord_ranking(final),
-        "user_picks_ranking": V.user_picks_ranking(votes, by_spelling),
+        "user_picks_ranking": matched.select("response_id", "username", "position", "rarity_rank"),
     })
     return store.read("user_stats")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ranktally import queries as Q
 from ranktally.operators.ranking import add_rank, dense_ranks_in_place
-from ranktally.plans import certainty, recommend
+from ranktally.plans import certainty, jobs, recommend
 from ranktally.plans.likeness import similar_ballots
 from ranktally.plans.poll import Poll
 from ranktally.session import materialize
@@ -47,6 +47,14 @@ def test_votes_meet_their_albums_once(spark, small):
     assert "Generate" not in plan(Q.entries_final(spark, small))
 
 
+def test_jobs_read_what_they_have(spark, small, tmp_path, saved):
+    poll, store = Poll.read(spark, small), OutputStore(spark, str(tmp_path))
+    jobs.user_stats(poll, store)
+    assert "Join" not in saved["user_picks_ranking"]
+    got, expected = store.read("user_picks_ranking"), poll.user_picks_ranking
+    assert got.count() and not got.exceptAll(expected).count() and not expected.exceptAll(got).count()
+
+
 def test_ballots_get_their_voters_family_whole(spark, small, saved):
     Q.representative_leaderboard(spark, small)
     votes = exchanges_of(saved["representative_leaderboard"], "Generate posexplode")
