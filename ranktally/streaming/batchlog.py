@@ -49,7 +49,7 @@ class BatchLog:
         attempt = uuid.uuid4().hex[:12]
         for name, df in tables.items():
             df.withColumn("_batch", F.lit(batch_id).cast("long")) \
-                .write.mode("errorifexists").parquet(f"{self.root}/{name}/b={batch_id:012d}-{attempt}", partitionBy=by)
+                .write.mode("errorifexists").parquet(f"{self.root}/{name}/b={batch_id:012d}-{attempt}", partitionBy=by, compression="zstd")
         self._fs.create(self._Path(f"{self.root}/_commits/{batch_id:012d}-{attempt}"), False).close()
         return True
 

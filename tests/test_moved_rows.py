@@ -49,10 +49,13 @@ def test_votes_meet_their_albums_once(spark, small):
 
 def test_jobs_read_what_they_have(spark, small, tmp_path, saved):
     poll, store = Poll.read(spark, small), OutputStore(spark, str(tmp_path))
+    jobs.process_entries(poll, store)
     jobs.user_stats(poll, store)
+    assert "Generate" in saved["user_entries"] and "Generate" not in saved["entries_deduplicated"]
     assert "Join" not in saved["user_picks_ranking"]
-    got, expected = store.read("user_picks_ranking"), poll.user_picks_ranking
-    assert got.count() and not got.exceptAll(expected).count() and not expected.exceptAll(got).count()
+    for name in ("entries_deduplicated", "user_picks_ranking"):
+        got, expected = store.read(name), getattr(poll, name)
+        assert got.count() and not got.exceptAll(expected).count() and not expected.exceptAll(got).count()
 
 
 def test_ballots_get_their_voters_family_whole(spark, small, saved):
